@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -28,6 +29,10 @@ def _norm(v):
         if math.isnan(v):
             return ("nan",)
         return ("f", round(v, 9) if abs(v) < 1e6 else float(f"{v:.9e}"))
+    if isinstance(v, dt.datetime) and not isinstance(v, pd.Timestamp):
+        v = pd.Timestamp(v)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -39,11 +44,22 @@ def _norm(v):
     return ("v", v)
 
 
+def _scalar_missing(x) -> bool:
+    if x is None or isinstance(x, float):
+        return x is None
+    if isinstance(x, (list, tuple, dict)) or hasattr(x, "tolist"):
+        return False
+    try:
+        return bool(pd.isna(x))
+    except (TypeError, ValueError):
+        return False
+
+
 def rows_of(df: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "tolist") and pd.isna(x) and not isinstance(x, float)) else x) for x in rec))
-    return out
+    return [
+        tuple(_norm(None if _scalar_missing(x) else x) for x in rec)
+        for rec in df.itertuples(index=False, name=None)
+    ]
 
 
 def spark_pdf(sdf) -> pd.DataFrame:
