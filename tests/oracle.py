@@ -1,4 +1,8 @@
-"""Compare a Spark DataFrame with DuckDB SQL over the same Parquet tables."""
+"""Compare a Spark DataFrame with DuckDB SQL over the same Parquet tables.
+
+Rows are compared as Python values, so null and NaN stay distinct; doubles
+are compared to nine significant digits; timestamps as UTC microseconds.
+"""
 
 from __future__ import annotations
 
@@ -7,73 +11,64 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ("funding", "feed_ticks", "markets", "venues")
 
 
-def duck(data_dir: str, sql: str) -> pd.DataFrame:
+def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con
+
 
+def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = duck_connection(data_dir).execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
-def _norm(v):
+
+def norm(v):
     if v is None:
         return ("null",)
+    if isinstance(v, bool):
+        return ("b", v)
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("f", round(v, 9) if abs(v) < 1e6 else float(f"{v:.9e}"))
-    if isinstance(v, dt.datetime) and not isinstance(v, pd.Timestamp):
-        v = pd.Timestamp(v)
-    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
-        v = pd.Timestamp(v)
-    if isinstance(v, pd.Timestamp):
+        if math.isinf(v):
+            return ("f", v)
+        return ("f", float(f"{v:.9g}"))
+    if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return ("t", v.value // 1000)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        return _norm(v.item())
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return ("l", tuple(_norm(x) for x in list(v)))
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return ("t", round((v - dt.datetime(1970, 1, 1)).total_seconds() * 1e6))
+    if isinstance(v, dt.date):
+        return ("d", v.isoformat())
+    if isinstance(v, (list, tuple)):
+        return ("l", tuple(norm(x) for x in v))
+    if isinstance(v, dict):
+        return ("m", tuple(sorted((k, norm(x)) for k, x in v.items())))
+    if hasattr(v, "asDict"):
+        return norm(v.asDict())
     return ("v", v)
 
 
-def _scalar_missing(x) -> bool:
-    if x is None or isinstance(x, float):
-        return x is None
-    if isinstance(x, (list, tuple, dict)) or hasattr(x, "tolist"):
-        return False
-    try:
-        return bool(pd.isna(x))
-    except (TypeError, ValueError):
-        return False
-
-
-def rows_of(df: pd.DataFrame) -> list[tuple]:
-    return [
-        tuple(_norm(None if _scalar_missing(x) else x) for x in rec)
-        for rec in df.itertuples(index=False, name=None)
-    ]
-
-
-def spark_pdf(sdf) -> pd.DataFrame:
-    return sdf.toPandas()
+def spark_rows(sdf) -> tuple[list[str], list[tuple]]:
+    return sdf.columns, [tuple(r) for r in sdf.collect()]
 
 
-def assert_same_bag(sdf, data_dir: str, sql: str, ordered_by: str | None = None) -> int:
-    """Assert equal columns and an equal bag of rows; return the row count."""
-    left = spark_pdf(sdf)
-    right = duck(data_dir, sql)
-    assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
-    lrows, rrows = rows_of(left), rows_of(right)
-    assert len(lrows) == len(rrows), (len(lrows), len(rrows))
-    ls, rs = sorted(lrows, key=repr), sorted(rrows, key=repr)
-    for a, b in zip(ls, rs):
+def assert_same_bag(sdf, data_dir: str, sql: str) -> int:
+    """Assert equal column names and an equal bag of rows; return the row count."""
+    lcols, lrows = spark_rows(sdf)
+    rcols, rrows = duck_rows(data_dir, sql)
+    assert lcols == rcols, (lcols, rcols)
+    left = sorted((tuple(norm(x) for x in r) for r in lrows), key=repr)
+    right = sorted((tuple(norm(x) for x in r) for r in rrows), key=repr)
+    assert len(left) == len(right), (len(left), len(right))
+    for a, b in zip(left, right):
         assert a == b, (a, b)
-    return len(lrows)
+    return len(left)
