@@ -26,23 +26,17 @@ from fundingspark.schema import (
 )
 
 
-def _persistence(
-    funding: DataFrame,
-    as_of: AsOf,
-    max_age_min: int,
-    abs_apy: float,
-    min_vol: float,
-    persist_n: int,
+def persistence_by_key(
+    fresh: DataFrame, keys: list[str], abs_apy: float, min_vol: float, persist_n: int
 ) -> DataFrame:
-    """Per series: whether it persists, and its newest fresh row.
+    """Per key: whether its newest persist_n fresh rows persist, and its newest row.
 
-    One shuffle by series: the ranked top rows are aggregated on the window's
+    One shuffle by key: the ranked top rows are aggregated on the window's
     own partitioning.  A NaN apy_norm compares above every number in Spark,
     so it passes the absolute threshold as the definition requires.
     """
-    fresh = fresh_rows(funding, as_of, max_age_min).select(*CANONICAL_COLUMNS)
-    top = rank_within_series(fresh, persist_n)
-    return top.groupBy(*SERIES).agg(
+    top = rank_within_series(fresh, persist_n, keys)
+    return top.groupBy(*keys).agg(
         (
             (F.count(F.lit(1)) == F.lit(int(persist_n)))
             & (F.min(F.abs("apy_norm")) >= F.lit(float(abs_apy)))
@@ -52,6 +46,18 @@ def _persistence(
     )
 
 
+def _persistence(
+    funding: DataFrame,
+    as_of: AsOf,
+    max_age_min: int,
+    abs_apy: float,
+    min_vol: float,
+    persist_n: int,
+) -> DataFrame:
+    fresh = fresh_rows(funding, as_of, max_age_min).select(*CANONICAL_COLUMNS)
+    return persistence_by_key(fresh, SERIES, abs_apy, min_vol, persist_n)
+
+
 def _latest_columns() -> list:
     return [
         (F.col(c) if c in SERIES else F.col(f"_best.{c}")).alias(c) for c in CANONICAL_COLUMNS

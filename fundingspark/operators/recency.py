@@ -112,13 +112,13 @@ def latest_funding(
     return newest_per_series(fresh_rows(funding, as_of, max_age_min).select(*CANONICAL_COLUMNS))
 
 
-def rank_within_series(rows: DataFrame, n: int) -> DataFrame:
+def rank_within_series(rows: DataFrame, n: int, keys: list[str] | None = None) -> DataFrame:
     """Rows ranked 1..n newest first inside each series, with ``rn``.
 
     ``row_number() <= n`` plans a per-partition group limit before the
     shuffle, so at most n rows of any series leave each map task.
     """
-    w = Window.partitionBy(*SERIES).orderBy(*newest_first())
+    w = Window.partitionBy(*(keys or SERIES)).orderBy(*newest_first())
     return rows.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= F.lit(int(n)))
 
 

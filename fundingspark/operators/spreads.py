@@ -19,7 +19,7 @@ from fundingspark.schema import (
 )
 
 
-def extremes_by_symbol(latest: DataFrame) -> DataFrame:
+def extremes_by_symbol(latest: DataFrame, group: list[str] | None = None) -> DataFrame:
     """Per symbol: venue count and both extreme legs, from one row per venue.
 
     NaN annualised values are dropped first.  Each leg is the minimum of a
@@ -28,7 +28,7 @@ def extremes_by_symbol(latest: DataFrame) -> DataFrame:
     ride along: no join back to the latest rows is needed.
     """
     valid = latest.filter(~F.isnan("apy_norm"))
-    return valid.groupBy("symbol_canonical").agg(
+    return valid.groupBy(*(group or ["symbol_canonical"])).agg(
         F.count(F.lit(1)).alias("venue_count"),
         F.min(
             F.struct(
@@ -92,21 +92,19 @@ def cross_exchange_delta(
     )
 
 
-def leg_pairs(
-    funding: DataFrame, as_of: AsOf = None, max_age_min: int = DEFAULT_MAX_AGE_MIN
-) -> DataFrame:
-    """Both legs' rate and epoch length, the binding epoch and per-epoch yield.
+def pairs_from_extremes(ext: DataFrame, group: list[str] | None = None) -> DataFrame:
+    """Leg rates, epoch lengths, binding epoch and per-epoch yield of each spread.
 
     epoch_yield = (r_short / h_short - r_long / h_long) * least(h_short, h_long),
     evaluated in that order.
     """
-    p = _paired(funding, as_of, max_age_min)
+    p = ext.filter(F.col("venue_count") >= 2)
     h_s = F.col("hi.funding_interval_h")
     h_l = F.col("lo.funding_interval_h")
     binding = F.least(h_s, h_l)
     yield_ = (F.col("hi.funding_rate") / h_s - F.col("lo.funding_rate") / h_l) * binding
     return p.select(
-        "symbol_canonical",
+        *(group or ["symbol_canonical"]),
         F.col("hi.exchange").alias("short_venue"),
         F.col("lo.exchange").alias("long_venue"),
         F.col("hi.funding_rate").alias("r_short"),
@@ -118,6 +116,28 @@ def leg_pairs(
     )
 
 
+def breakeven_from_pairs(
+    pairs: DataFrame, taker_fee_total: float, basis_cost: float, group: list[str] | None = None
+) -> DataFrame:
+    """Pairs with positive yield and the epochs needed to repay the costs."""
+    cost = F.lit(float(taker_fee_total)) + F.lit(float(basis_cost))
+    return pairs.filter(F.col("epoch_yield") > 0).select(
+        *(group or ["symbol_canonical"]),
+        "short_venue",
+        "long_venue",
+        "epoch_yield",
+        "binding_interval_h",
+        F.try_divide(cost, F.col("epoch_yield")).alias("breakeven_epochs"),
+    )
+
+
+def leg_pairs(
+    funding: DataFrame, as_of: AsOf = None, max_age_min: int = DEFAULT_MAX_AGE_MIN
+) -> DataFrame:
+    """For each spread: both legs' rate and epoch length, binding epoch, yield."""
+    return pairs_from_extremes(extremes_by_symbol(latest_funding(funding, as_of, max_age_min)))
+
+
 def breakeven_epochs(
     funding: DataFrame,
     as_of: AsOf = None,
@@ -130,13 +150,7 @@ def breakeven_epochs(
     breakeven_epochs = (taker_fee_total + basis_cost) / epoch_yield, fractional
     and counted in each pair's own binding interval.  Soonest first.
     """
-    pairs = leg_pairs(funding, as_of, max_age_min).filter(F.col("epoch_yield") > 0)
-    cost = F.lit(float(taker_fee_total)) + F.lit(float(basis_cost))
-    return pairs.select(
-        "symbol_canonical",
-        "short_venue",
-        "long_venue",
-        "epoch_yield",
-        "binding_interval_h",
-        F.try_divide(cost, F.col("epoch_yield")).alias("breakeven_epochs"),
-    ).orderBy(F.col("breakeven_epochs").asc_nulls_last())
+    pairs = leg_pairs(funding, as_of, max_age_min)
+    return breakeven_from_pairs(pairs, taker_fee_total, basis_cost).orderBy(
+        F.col("breakeven_epochs").asc_nulls_last()
+    )
