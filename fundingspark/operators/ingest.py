@@ -305,7 +305,11 @@ def snapshot_all(feed_ticks: DataFrame, markets: DataFrame) -> DataFrame:
 def ingest_counts(feed_ticks: DataFrame, markets: DataFrame) -> DataFrame:
     """Per distinct payload: rows produced, records quarantined, per-symbol coverage."""
     payloads = distinct_payloads(feed_ticks)
-    checked = checked_records(payloads, markets)
+    return counts_from_checked(payloads, checked_records(payloads, markets), markets)
+
+
+def counts_from_checked(payloads: DataFrame, checked: DataFrame, markets: DataFrame) -> DataFrame:
+    """Per payload counts from already checked records (see ``checked_records``)."""
     per_tick = checked.groupBy("tick_id").agg(
         F.count_if(F.col("reason").isNull()).alias("rows_produced"),
         F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
