@@ -219,3 +219,113 @@ def reversion_ar1_fit(
             ),
         )
     )
+
+
+def _levels_needed(n_chunks: int) -> int:
+    levels = 0
+    while (1 << levels) < max(n_chunks, 1):
+        levels += 1
+    return levels + 1
+
+
+def anomaly_half_life(
+    funding: DataFrame,
+    abs_apy: float = DEFAULT_ABS_APY,
+    min_vol: float = DEFAULT_MIN_VOL,
+    chunk_minutes: int = DEFAULT_CHUNK_MINUTES,
+) -> DataFrame:
+    """Time from each run's peak to the first later observation at half the peak.
+
+    For each run of ``anomaly_episodes``, half_ts is the first observation of
+    the series after peak_ts (inside or after the run, NaN skipped) with
+    |apy_norm| <= peak_abs_apy / 2; null when none exists.
+
+    The search never pairs a run with a whole series.  Observations are
+    summarised as the minimum |apy_norm| per (series, time chunk), and those
+    minima are stacked into a binary hierarchy over chunk numbers.  The first
+    chunk after the peak's chunk holding a small enough value is found by
+    one join of runs x levels (the right-hand sibling blocks, in time order)
+    and a descent of one join per level; only the peak's chunk and the found
+    chunk are scanned at row level.
+    """
+    episodes = anomaly_episodes(funding, abs_apy, min_vol, chunk_minutes)
+    obs = (
+        observations(funding)
+        .filter(~F.isnan("apy_norm"))
+        .select(*SERIES, "ts_utc", F.abs("apy_norm").alias("v"))
+        .withColumn("chunk", time_chunk("ts_utc", chunk_minutes))
+    )
+    bounds = obs.agg(F.min("chunk").alias("lo"), F.max("chunk").alias("hi")).first()
+    runs = episodes.select(
+        *SERIES,
+        "start_ts",
+        "peak_ts",
+        "peak_abs_apy",
+        (F.col("peak_abs_apy") / F.lit(2.0)).alias("thr"),
+    )
+    if bounds["lo"] is None:
+        return runs.select(
+            *SERIES, "start_ts", "peak_ts", "peak_abs_apy",
+            F.lit(None).cast("timestamp").alias("half_ts"),
+            F.lit(None).cast("double").alias("half_life_minutes"),
+        )
+    base = int(bounds["lo"])
+    n_levels = _levels_needed(int(bounds["hi"]) - base + 1)
+    obs = obs.withColumn("c", F.col("chunk") - F.lit(base)).drop("chunk")
+    queries = runs.withColumn("c0", time_chunk("peak_ts", chunk_minutes) - F.lit(base))
+
+    # Rows of one chunk joined to the runs that search it.
+    def first_in_chunk(q: DataFrame, chunk_col: str) -> DataFrame:
+        j = q.join(
+            obs.withColumnRenamed("c", chunk_col).withColumnRenamed("ts_utc", "_ts"),
+            [*SERIES, chunk_col],
+        ).filter((F.col("_ts") > F.col("peak_ts")) & (F.col("v") <= F.col("thr")))
+        return j.groupBy(*SERIES, "start_ts").agg(F.min("_ts").alias("half_ts"))
+
+    in_peak_chunk = first_in_chunk(queries, "c0")
+
+    # Block minima for every level: level k block b covers chunks [b*2^k, (b+1)*2^k).
+    level0 = obs.groupBy(*SERIES, "c").agg(F.min("v").alias("m"))
+    blocks = None
+    for k in range(n_levels):
+        lk = level0.groupBy(*SERIES, F.shiftright("c", k).alias("block")).agg(
+            F.min("m").alias("m")
+        ).withColumn("level", F.lit(k))
+        blocks = lk if blocks is None else blocks.unionByName(lk)
+
+    # Ascent: right-hand sibling blocks after the peak's chunk, smallest level first.
+    pending = queries.join(in_peak_chunk.select(*SERIES, "start_ts"), [*SERIES, "start_ts"], "left_anti")
+    siblings = pending.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(n_levels - 1)))).withColumn(
+        "own", F.expr("shiftright(c0, level)")
+    ).filter(F.col("own") % 2 == 0).withColumn("block", F.col("own") + 1)
+    hits = siblings.join(blocks, [*SERIES, "level", "block"]).filter(F.col("m") <= F.col("thr"))
+    found = hits.groupBy(*SERIES, "start_ts").agg(
+        F.min(F.struct("level", "block")).alias("f"), F.first("thr").alias("thr"),
+        F.first("peak_ts").alias("peak_ts"),
+    ).select(*SERIES, "start_ts", "thr", "peak_ts", F.col("f.level").alias("level"), F.col("f.block").alias("block"))
+
+    # Descent: step into the left child when it holds a small enough value, else the right.
+    for _ in range(n_levels - 1):
+        left = blocks.select(
+            *SERIES, F.col("level").alias("_lv"), F.col("block").alias("_lb"), F.col("m").alias("_lm")
+        )
+        found = (
+            found.withColumn("_lv", F.col("level") - 1)
+            .withColumn("_lb", F.col("block") * 2)
+            .join(left, [*SERIES, "_lv", "_lb"], "left")
+            .select(
+                *SERIES, "start_ts", "thr", "peak_ts",
+                F.when(F.col("level") > 0, F.col("level") - 1).otherwise(F.col("level")).alias("level"),
+                F.when(F.col("level") == 0, F.col("block"))
+                .when(F.col("_lm") <= F.col("thr"), F.col("block") * 2)
+                .otherwise(F.col("block") * 2 + 1)
+                .alias("block"),
+            )
+        )
+    later = first_in_chunk(found.withColumnRenamed("block", "c1"), "c1")
+
+    half = in_peak_chunk.unionByName(later)
+    minutes = (F.unix_micros("half_ts") - F.unix_micros("peak_ts")).cast("double") / F.lit(60e6)
+    return runs.join(half, [*SERIES, "start_ts"], "left").select(
+        *SERIES, "start_ts", "peak_ts", "peak_abs_apy", "half_ts", minutes.alias("half_life_minutes")
+    )

@@ -124,3 +124,23 @@ b AS (SELECT *, CASE WHEN vx > 0 THEN cxy / vx END AS b FROM fit)
 SELECT exchange, symbol_canonical, n_pairs, my - b * mx AS a, b,
        CASE WHEN b > 0 AND b < 1 THEN ln(0.5) / ln(b) END AS half_life_obs
 FROM b"""
+
+
+def anomaly_half_life_job(
+    spark: SparkSession,
+    data_dir: str,
+    abs_apy: float = DEFAULT_ABS_APY,
+    min_vol: float = DEFAULT_MIN_VOL,
+) -> DataFrame:
+    return sequence.anomaly_half_life(read_funding(spark, data_dir), abs_apy, min_vol)
+
+
+ANOMALY_HALF_LIFE_SQL = f"""WITH {RUNS_CTE},
+h AS (SELECT e.exchange, e.symbol_canonical, e.start_ts, min(o.ts_utc) AS half_ts
+      FROM episodes e JOIN obs o ON o.exchange = e.exchange
+       AND o.symbol_canonical = e.symbol_canonical AND o.ts_utc > e.peak_ts
+       AND NOT {NAN.format('o.apy_norm')} AND abs(o.apy_norm) <= e.peak_abs_apy / 2
+      GROUP BY ALL)
+SELECT e.exchange, e.symbol_canonical, e.start_ts, e.peak_ts, e.peak_abs_apy, h.half_ts,
+       (epoch_us(h.half_ts) - epoch_us(e.peak_ts)) / 60e6 AS half_life_minutes
+FROM episodes e LEFT JOIN h USING (exchange, symbol_canonical, start_ts)"""
