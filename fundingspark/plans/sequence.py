@@ -144,3 +144,9 @@ h AS (SELECT e.exchange, e.symbol_canonical, e.start_ts, min(o.ts_utc) AS half_t
 SELECT e.exchange, e.symbol_canonical, e.start_ts, e.peak_ts, e.peak_abs_apy, h.half_ts,
        (epoch_us(h.half_ts) - epoch_us(e.peak_ts)) / 60e6 AS half_life_minutes
 FROM episodes e LEFT JOIN h USING (exchange, symbol_canonical, start_ts)"""
+
+
+def anomaly_persistence_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fundingspark.operators.model import anomaly_persistence_predictions
+
+    return anomaly_persistence_predictions(read_funding(spark, data_dir))
