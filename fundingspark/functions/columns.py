@@ -100,8 +100,12 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
+# White-space characters stripped around numeric leaves before parsing.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def trimmed(c: str | Column) -> Column:
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    return F.trim(col(c), F.lit(WHITE_SPACE))
 
 
 def parse_decimal(c: str | Column) -> Column:

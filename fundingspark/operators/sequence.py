@@ -17,9 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundingspark.functions.columns import extreme_and_liquid
+from fundingspark.functions.columns import extreme_and_liquid, preferred_row_key
 from fundingspark.operators.recency import SERIES, newest_per_series
 from fundingspark.schema import CANONICAL_COLUMNS, DEFAULT_ABS_APY, DEFAULT_MIN_VOL
+from fundingspark.session import checkpoint_root, materialize
 
 DEFAULT_CHUNK_MINUTES = 60
 
@@ -34,14 +35,34 @@ def time_chunk(ts: str | Column = "ts_utc", minutes: int = DEFAULT_CHUNK_MINUTES
     return F.floor(F.unix_micros(c) / F.lit(int(minutes) * 60_000_000)).cast("bigint")
 
 
+def chunked_observations(funding: DataFrame, chunk_minutes: int = DEFAULT_CHUNK_MINUTES) -> DataFrame:
+    """Observations with their time chunk ``_chunk``, hash-partitioned by (series, chunk).
+
+    Rows are shuffled once by (series, chunk); collapsing equal times and
+    every later window per (series, chunk) then reuse that partitioning, and
+    a hot series is spread over as many tasks as it has chunks.
+    """
+    rows = funding.select(*CANONICAL_COLUMNS).withColumn("_chunk", time_chunk("ts_utc", chunk_minutes))
+    best = (
+        rows.repartition(*SERIES, "_chunk")
+        .groupBy(*SERIES, "_chunk", "ts_utc")
+        .agg(F.max(preferred_row_key()).alias("_best"))
+    )
+    return best.select(
+        *[(F.col(c) if c in SERIES + ["ts_utc"] else F.col(f"_best.{c}")).alias(c) for c in CANONICAL_COLUMNS],
+        "_chunk",
+    )
+
+
 def with_previous(
     obs: DataFrame, cols: list[str], chunk_minutes: int = DEFAULT_CHUNK_MINUTES
 ) -> DataFrame:
     """Add ``prev``: a struct of ts_utc and ``cols`` of the previous observation.
 
-    ``prev`` is null for a series' first observation.
+    ``prev`` is null for a series' first observation.  Uses the ``_chunk``
+    column of ``chunked_observations`` when present.
     """
-    o = obs.withColumn("_chunk", time_chunk("ts_utc", chunk_minutes))
+    o = obs if "_chunk" in obs.columns else obs.withColumn("_chunk", time_chunk("ts_utc", chunk_minutes))
     payload = F.struct(F.col("ts_utc"), *[F.col(c) for c in cols])
     in_chunk = Window.partitionBy(*SERIES, "_chunk").orderBy("ts_utc")
     o = o.withColumn("_prev", F.lag(payload).over(in_chunk))
@@ -54,7 +75,7 @@ def with_previous(
     return (
         o.join(carry, [*SERIES, "_chunk"], "left")
         .withColumn("prev", F.coalesce("_prev", "_carry"))
-        .drop("_prev", "_carry", "_chunk")
+        .drop("_prev", "_carry")
     )
 
 
@@ -74,7 +95,7 @@ def with_run_start(
         F.when(
             F.col(flag) & ~F.coalesce(F.col(f"prev.{flag}"), F.lit(False)), F.col("ts_utc")
         ),
-    ).withColumn("_chunk", time_chunk("ts_utc", chunk_minutes))
+    )
     in_chunk = (
         Window.partitionBy(*SERIES, "_chunk")
         .orderBy("ts_utc")
@@ -105,9 +126,14 @@ def flagged_observations(
     abs_apy: float = DEFAULT_ABS_APY,
     min_vol: float = DEFAULT_MIN_VOL,
     chunk_minutes: int = DEFAULT_CHUNK_MINUTES,
+    chunked: DataFrame | None = None,
 ) -> DataFrame:
-    """Observations with ``hot`` (extreme and liquid) and their run's start."""
-    obs = observations(funding).withColumn("hot", extreme_and_liquid(abs_apy, min_vol))
+    """Observations with ``hot`` (extreme and liquid) and their run's start.
+
+    ``chunked`` may pass already computed ``chunked_observations``.
+    """
+    obs = chunked if chunked is not None else chunked_observations(funding, chunk_minutes)
+    obs = obs.withColumn("hot", extreme_and_liquid(abs_apy, min_vol))
     return with_run_start(obs, "hot", chunk_minutes)
 
 
@@ -116,13 +142,14 @@ def anomaly_episodes(
     abs_apy: float = DEFAULT_ABS_APY,
     min_vol: float = DEFAULT_MIN_VOL,
     chunk_minutes: int = DEFAULT_CHUNK_MINUTES,
+    chunked: DataFrame | None = None,
 ) -> DataFrame:
     """One row per run of extreme, liquid observations: span, length and peak.
 
     The per-run aggregate combines partially, so even a run holding a large
     share of all rows never gathers in one task.
     """
-    runs = flagged_observations(funding, abs_apy, min_vol, chunk_minutes).filter("hot")
+    runs = flagged_observations(funding, abs_apy, min_vol, chunk_minutes, chunked).filter("hot")
     g = runs.groupBy(*SERIES, "run_start_ts").agg(
         F.max("ts_utc").alias("end_ts"),
         F.count(F.lit(1)).alias("n_obs"),
@@ -174,7 +201,7 @@ def anomaly_alerts(
 
 def interval_changes(funding: DataFrame, chunk_minutes: int = DEFAULT_CHUNK_MINUTES) -> DataFrame:
     """Observations whose epoch length differs from the previous observation's."""
-    p = with_previous(observations(funding), ["funding_interval_h"], chunk_minutes)
+    p = with_previous(chunked_observations(funding, chunk_minutes), ["funding_interval_h"], chunk_minutes)
     return p.filter(
         F.col("prev").isNotNull()
         & (F.col("prev.funding_interval_h") != F.col("funding_interval_h"))
@@ -194,7 +221,7 @@ def reversion_ar1_fit(
     half_life_obs = ln(0.5) / ln(b) for 0 < b < 1.  A series whose x values
     are all equal has no slope: a, b and the half-life are null.
     """
-    p = with_previous(observations(funding), ["apy_norm"], chunk_minutes)
+    p = with_previous(chunked_observations(funding, chunk_minutes), ["apy_norm"], chunk_minutes)
     pairs = p.filter(
         F.col("prev").isNotNull() & ~F.isnan("prev.apy_norm") & ~F.isnan("apy_norm")
     ).select(*SERIES, F.col("prev.apy_norm").alias("x"), F.col("apy_norm").alias("y"))
@@ -248,12 +275,11 @@ def anomaly_half_life(
     and a descent of one join per level; only the peak's chunk and the found
     chunk are scanned at row level.
     """
-    episodes = anomaly_episodes(funding, abs_apy, min_vol, chunk_minutes)
-    obs = (
-        observations(funding)
-        .filter(~F.isnan("apy_norm"))
-        .select(*SERIES, "ts_utc", F.abs("apy_norm").alias("v"))
-        .withColumn("chunk", time_chunk("ts_utc", chunk_minutes))
+    checkpoint_root(funding.sparkSession)
+    chunked = materialize(chunked_observations(funding, chunk_minutes), "observations")
+    episodes = anomaly_episodes(funding, abs_apy, min_vol, chunk_minutes, chunked)
+    obs = chunked.filter(~F.isnan("apy_norm")).select(
+        *SERIES, "ts_utc", F.abs("apy_norm").alias("v"), F.col("_chunk").alias("chunk")
     )
     bounds = obs.agg(F.min("chunk").alias("lo"), F.max("chunk").alias("hi")).first()
     runs = episodes.select(
@@ -262,7 +288,7 @@ def anomaly_half_life(
         "peak_ts",
         "peak_abs_apy",
         (F.col("peak_abs_apy") / F.lit(2.0)).alias("thr"),
-    )
+    ).checkpoint()
     if bounds["lo"] is None:
         return runs.select(
             *SERIES, "start_ts", "peak_ts", "peak_abs_apy",
@@ -292,6 +318,7 @@ def anomaly_half_life(
             F.min("m").alias("m")
         ).withColumn("level", F.lit(k))
         blocks = lk if blocks is None else blocks.unionByName(lk)
+    blocks = blocks.checkpoint()
 
     # Ascent: right-hand sibling blocks after the peak's chunk, smallest level first.
     pending = queries.join(in_peak_chunk.select(*SERIES, "start_ts"), [*SERIES, "start_ts"], "left_anti")
