@@ -17,7 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundingspark.functions.columns import apy_norm, parse_decimal, parse_epoch_ms
+from fundingspark.functions.columns import (
+    DECIMAL_PATTERN,
+    INTEGER_PATTERN,
+    apy_norm,
+    trimmed,
+)
 from fundingspark.functions.intervals import hours_or_default, with_resolved_interval
 from fundingspark.schema import CANONICAL_COLUMNS
 
@@ -216,18 +221,37 @@ def checked_records(payloads: DataFrame, markets: DataFrame) -> DataFrame:
     """
     routed = route(payload_entries(payloads, with_feeds=True), markets)
     present = routed.filter(F.col("symbol").isNotNull() & F.col("fundingRate").isNotNull())
-    parsed = present.select(
+    leaves = DECIMAL_LEAVES + EPOCH_MS_LEAVES
+    trimmed_leaves = present.select("*", *[trimmed(c).alias(f"_t_{c}") for c in leaves])
+    cast = trimmed_leaves.select(
         "*",
-        *[parse_decimal(c).alias(_parsed(c)) for c in DECIMAL_LEAVES],
-        *[parse_epoch_ms(c).alias(_parsed(c)) for c in EPOCH_MS_LEAVES],
+        *[
+            F.when(F.col(f"_t_{c}").rlike(DECIMAL_PATTERN), F.col(f"_t_{c}").try_cast("double")).alias(
+                f"_c_{c}"
+            )
+            for c in DECIMAL_LEAVES
+        ],
+        *[
+            F.when(F.col(f"_t_{c}").rlike(INTEGER_PATTERN), F.col(f"_t_{c}").try_cast("bigint")).alias(
+                _parsed(c)
+            )
+            for c in EPOCH_MS_LEAVES
+        ],
     )
+    finite = cast.select(
+        "*",
+        *[
+            F.when(F.abs(F.col(f"_c_{c}")) < F.lit(float("inf")), F.col(f"_c_{c}")).alias(_parsed(c))
+            for c in DECIMAL_LEAVES
+        ],
+    ).drop(*[f"_t_{c}" for c in leaves], *[f"_c_{c}" for c in DECIMAL_LEAVES])
     bad_number = F.lit(False)
     for c in DECIMAL_LEAVES[1:] + EPOCH_MS_LEAVES:
         bad_number = bad_number | (F.col(c).isNotNull() & F.col(_parsed(c)).isNull())
     reason = F.when(F.col(_parsed("fundingRate")).isNull(), F.lit("bad_rate")).when(
         bad_number, F.lit("bad_number")
     )
-    return with_resolved_interval(parsed.withColumn("reason", reason), "info")
+    return with_resolved_interval(finite.withColumn("reason", reason), "info")
 
 
 def quarantine(checked: DataFrame) -> DataFrame:
