@@ -55,25 +55,30 @@ def chunked_observations(funding: DataFrame, chunk_minutes: int = DEFAULT_CHUNK_
 
 
 def with_previous(
-    obs: DataFrame, cols: list[str], chunk_minutes: int = DEFAULT_CHUNK_MINUTES
+    obs: DataFrame,
+    cols: list[str],
+    chunk_minutes: int = DEFAULT_CHUNK_MINUTES,
+    keys: list[str] | None = None,
 ) -> DataFrame:
-    """Add ``prev``: a struct of ts_utc and ``cols`` of the previous observation.
+    """Add ``prev``: a struct of ts_utc and ``cols`` of the previous row of its key.
 
-    ``prev`` is null for a series' first observation.  Uses the ``_chunk``
-    column of ``chunked_observations`` when present.
+    Rows are ordered by ts_utc within ``keys`` (default: the series), and
+    ``prev`` is null for a key's first row.  Uses the ``_chunk`` column of
+    ``chunked_observations`` when present.
     """
+    keys = keys or SERIES
     o = obs if "_chunk" in obs.columns else obs.withColumn("_chunk", time_chunk("ts_utc", chunk_minutes))
     payload = F.struct(F.col("ts_utc"), *[F.col(c) for c in cols])
-    in_chunk = Window.partitionBy(*SERIES, "_chunk").orderBy("ts_utc")
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("ts_utc")
     o = o.withColumn("_prev", F.lag(payload).over(in_chunk))
-    tails = o.groupBy(*SERIES, "_chunk").agg(F.max(payload).alias("_tail"))
+    tails = o.groupBy(*keys, "_chunk").agg(F.max(payload).alias("_tail"))
     carry = tails.select(
-        *SERIES,
+        *keys,
         "_chunk",
-        F.lag("_tail").over(Window.partitionBy(*SERIES).orderBy("_chunk")).alias("_carry"),
+        F.lag("_tail").over(Window.partitionBy(*keys).orderBy("_chunk")).alias("_carry"),
     )
     return (
-        o.join(carry, [*SERIES, "_chunk"], "left")
+        o.join(carry, [*keys, "_chunk"], "left")
         .withColumn("prev", F.coalesce("_prev", "_carry"))
         .drop("_prev", "_carry")
     )

@@ -47,6 +47,22 @@ def test_sequences_do_not_depend_on_chunk_width(funding, chunk):
     )
 
 
+def test_collection_gaps_match_a_plain_window(funding):
+    from pyspark.sql import Window
+
+    from fundingspark.operators import health
+
+    ticks = funding.select("exchange", "ts_utc").distinct()
+    nxt = ticks.withColumn("gap_end", F.lead("ts_utc").over(Window.partitionBy("exchange").orderBy("ts_utc")))
+    plain = nxt.filter(
+        F.col("gap_end").isNotNull()
+        & ((F.unix_micros("gap_end") - F.unix_micros("ts_utc")) / 1e6 > 40)
+    ).select("exchange", F.col("ts_utc").alias("gap_start"), "gap_end")
+    chunked = health.collection_gaps(funding, 40).select("exchange", "gap_start", "gap_end")
+    assert chunked.count() > 100
+    assert bag(chunked) == bag(plain)
+
+
 def test_candidates_are_latest_rows_and_thresholds_only_remove(funding, end):
     latest = bag(recency.latest_funding(funding, end))
     base = bag(anomaly.anomaly_candidates(funding, end))
