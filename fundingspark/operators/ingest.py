@@ -211,15 +211,27 @@ def _parsed(c: str) -> str:
     return f"_p_{c}"
 
 
+def routed_entries(payloads: DataFrame, markets: DataFrame) -> DataFrame:
+    """Routed rate entries of distinct payloads with their ticker and open interest."""
+    return route(payload_entries(payloads, with_feeds=True), markets)
+
+
 def checked_records(payloads: DataFrame, markets: DataFrame) -> DataFrame:
     """Routed entries with symbol and rate, their feeds attached, and a reason.
 
+    ``payloads`` must already be distinct by tick_id.
+    """
+    return check_records(routed_entries(payloads, markets))
+
+
+def check_records(routed: DataFrame) -> DataFrame:
+    """Validate routed entries: parse each numeric leaf once, attach a reason.
+
     Every numeric leaf is parsed exactly once into a ``_p_`` column and the
     epoch length resolved once; ``reason`` is null for a convertible record,
-    else ``bad_rate`` or ``bad_number``.  ``payloads`` must already be
-    distinct by tick_id.
+    else ``bad_rate`` or ``bad_number``.  Entries without symbol or rate are
+    dropped.
     """
-    routed = route(payload_entries(payloads, with_feeds=True), markets)
     present = routed.filter(F.col("symbol").isNotNull() & F.col("fundingRate").isNotNull())
     leaves = DECIMAL_LEAVES + EPOCH_MS_LEAVES
     trimmed_leaves = present.select("*", *[trimmed(c).alias(f"_t_{c}") for c in leaves])
@@ -334,21 +346,33 @@ def ingest_counts(feed_ticks: DataFrame, markets: DataFrame) -> DataFrame:
 
 def counts_from_checked(payloads: DataFrame, checked: DataFrame, markets: DataFrame) -> DataFrame:
     """Per payload counts from already checked records (see ``checked_records``)."""
+    routed_ps = route(payload_entries(payloads).filter(F.col("mode") == "per_symbol"), markets)
+    return payload_counts(payloads.select(*PAYLOAD_COLUMNS), routed_ps, checked, markets)
+
+
+def payload_counts(
+    ticks: DataFrame, routed: DataFrame, checked: DataFrame, markets: DataFrame
+) -> DataFrame:
+    """Per payload: rows produced, quarantined, and per-symbol coverage.
+
+    ``ticks`` lists the distinct payloads (tick_id, exchange, ts_ms, mode);
+    ``routed`` their routed entries; ``checked`` the checked records.
+    """
     per_tick = checked.groupBy("tick_id").agg(
         F.count_if(F.col("reason").isNull()).alias("rows_produced"),
         F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
     )
-    routed_ps = route(
-        payload_entries(payloads).filter(F.col("mode") == "per_symbol"), markets
+    ok = (
+        routed.filter(F.col("mode") == "per_symbol")
+        .groupBy("tick_id")
+        .agg(F.countDistinct("feed_key").alias("ok"))
     )
-    ok = routed_ps.groupBy("tick_id").agg(F.countDistinct("feed_key").alias("ok"))
     attempted = (
         eligible_symbols(markets).groupBy("exchange").agg(F.count(F.lit(1)).alias("attempted"))
     )
-    base = payloads.select(*PAYLOAD_COLUMNS)
     per_symbol = F.col("mode") == "per_symbol"
     return (
-        base.join(per_tick, "tick_id", "left")
+        ticks.join(per_tick, "tick_id", "left")
         .join(ok, "tick_id", "left")
         .join(attempted, "exchange", "left")
         .select(
@@ -363,6 +387,11 @@ def counts_from_checked(payloads: DataFrame, checked: DataFrame, markets: DataFr
     )
 
 
+def payload_ticks(feed_ticks: DataFrame) -> DataFrame:
+    """Distinct payload identities, reading only four scalar columns."""
+    return feed_ticks.select(*PAYLOAD_COLUMNS).dropDuplicates(["tick_id"])
+
+
 def _latency_s() -> Column:
     return (F.unix_micros("landed_at") - F.col("ts_ms") * F.lit(1000)).cast("double") / F.lit(1e6)
 
