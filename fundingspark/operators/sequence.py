@@ -90,39 +90,51 @@ def with_run_start(
     """Add ``run_start_ts`` to rows where ``flag`` holds: start of their run.
 
     A run is a maximal sequence of consecutive observations with the flag
-    set.  A row starts a run when its flag holds and its predecessor's does
-    not; a flagged row's run starts at the latest start at or before it,
-    carried across chunks as a running maximum over chunk summaries.
+    set; a flagged row starts one when its predecessor's flag is not set.
+
+    One window per (series, chunk) finds the starts among each chunk's later
+    rows and their running maximum.  Whether a chunk's first row starts a run
+    depends on the previous chunk's last flag, which one window over the
+    per-chunk summaries supplies together with the latest start of all
+    earlier chunks; a single join brings both back.
     """
-    p = with_previous(obs, [flag], chunk_minutes)
-    started = p.withColumn(
-        "_start",
-        F.when(
-            F.col(flag) & ~F.coalesce(F.col(f"prev.{flag}"), F.lit(False)), F.col("ts_utc")
-        ),
+    o = obs if "_chunk" in obs.columns else obs.withColumn("_chunk", time_chunk("ts_utc", chunk_minutes))
+    in_chunk = Window.partitionBy(*SERIES, "_chunk").orderBy("ts_utc")
+    running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev_flag = F.lag(F.col(flag)).over(in_chunk)
+    is_first = F.row_number().over(in_chunk) == 1
+    o = o.withColumn("_first", is_first).withColumn(
+        "_start_rest",
+        F.when(~F.col("_first") & F.col(flag) & ~prev_flag, F.col("ts_utc")),
     )
-    in_chunk = (
-        Window.partitionBy(*SERIES, "_chunk")
-        .orderBy("ts_utc")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    o = o.withColumn("_latest_rest", F.max("_start_rest").over(running))
+    summary = o.groupBy(*SERIES, "_chunk").agg(
+        F.min(F.struct("ts_utc", flag)).alias("_head"),
+        F.max(F.struct("ts_utc", flag)).alias("_tail"),
+        F.max("_start_rest").alias("_rest_max"),
     )
-    started = started.withColumn("_start_in", F.max("_start").over(in_chunk))
-    chunk_starts = started.groupBy(*SERIES, "_chunk").agg(F.max("_start").alias("_last_start"))
-    before = (
-        Window.partitionBy(*SERIES)
-        .orderBy("_chunk")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    by_chunk = Window.partitionBy(*SERIES).orderBy("_chunk")
+    head_starts = F.col(f"_head.{flag}") & ~F.coalesce(
+        F.lag(F.col(f"_tail.{flag}")).over(by_chunk), F.lit(False)
     )
-    carry = chunk_starts.select(
-        *SERIES, "_chunk", F.max("_last_start").over(before).alias("_start_carry")
+    summary = summary.withColumn(
+        "_head_start", F.when(head_starts, F.col("_head.ts_utc"))
+    ).withColumn("_chunk_latest", F.greatest("_rest_max", "_head_start"))
+    carry = summary.select(
+        *SERIES,
+        "_chunk",
+        "_head_start",
+        F.max("_chunk_latest")
+        .over(by_chunk.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carry"),
     )
     return (
-        started.join(carry, [*SERIES, "_chunk"], "left")
+        o.join(carry, [*SERIES, "_chunk"], "left")
         .withColumn(
             "run_start_ts",
-            F.when(F.col(flag), F.coalesce("_start_in", "_start_carry")),
+            F.when(F.col(flag), F.coalesce("_latest_rest", "_head_start", "_carry")),
         )
-        .drop("_start", "_start_in", "_start_carry", "_chunk", "prev")
+        .drop("_first", "_start_rest", "_latest_rest", "_head_start", "_carry", "_chunk")
     )
 
 
