@@ -164,3 +164,22 @@ def test_freshness_spreads_and_alert_streams_equal_batch(spark, scratch, sf001):
     final = sequence.anomaly_alerts(funding)
     assert raised.select(*final.columns).distinct().count() == raised.count()
     assert final.join(raised, ["exchange", "symbol_canonical", "run_start_ts"], "left_anti").count() == 0
+
+
+def test_incremental_alert_state_equals_full_recomputation(spark, scratch, sf001):
+    funding, parts = _funding_landing(spark, sf001, f"{scratch}/staged", 5)
+    landing = f"{scratch}/landing"
+    _land(parts, landing)
+    q = streams.start_anomaly_alerts(
+        spark, landing, f"{scratch}/alerts", f"{scratch}/ck", {"availableNow": True},
+        max_files_per_trigger=1,
+    )
+    q.awaitTermination()
+    assert len([n for n in os.listdir(f"{scratch}/alerts/runs") if n.startswith("batch=")]) == 5
+    runs = streams.current_runs(spark, f"{scratch}/alerts/runs")
+    full = sequence.anomaly_episodes(funding).select("exchange", "symbol_canonical", "start_ts")
+    assert bag(runs.select("exchange", "symbol_canonical", "start_ts")) == bag(full)
+    raised = spark.read.parquet(f"{scratch}/alerts/alerts").drop("batch")
+    keys = ["exchange", "symbol_canonical", "run_start_ts"]
+    assert raised.select(*keys).distinct().count() == raised.count()
+    assert sequence.anomaly_alerts(funding).join(raised, keys, "left_anti").count() == 0
