@@ -89,3 +89,36 @@ pairs AS (SELECT p.exchange, p.predicted_rate - r.realized AS err FROM preds p
           WHERE NOT {NAN.format('p.predicted_rate')} AND NOT {NAN.format('r.realized')})
 SELECT exchange, count(*) AS n_pairs, avg(abs(err)) AS mean_abs_error, avg(err) AS mean_error
 FROM pairs GROUP BY exchange"""
+
+
+def venue_rate_dispersion_job(spark: SparkSession, data_dir: str, bucket_minutes: int = 60) -> DataFrame:
+    return research.venue_rate_dispersion(read_funding(spark, data_dir), bucket_minutes)
+
+
+def regime_transitions_job(spark: SparkSession, data_dir: str, abs_apy: float = 0.5) -> DataFrame:
+    return research.regime_transitions(read_funding(spark, data_dir), abs_apy)
+
+
+VENUE_RATE_DISPERSION_SQL = f"""WITH {OBSERVATIONS_CTE},
+b AS (SELECT *, make_timestamp((epoch_us(ts_utc) // 3600000000) * 3600000000) AS bucket_start
+      FROM obs),
+last AS (SELECT exchange, symbol_canonical, bucket_start, arg_max(apy_norm, ts_utc) AS apy
+         FROM b GROUP BY ALL),
+l AS (SELECT * FROM last WHERE NOT {NAN.format('apy')})
+SELECT bucket_start, symbol_canonical, count(*) AS venue_count, avg(apy) AS mean_apy,
+       stddev_samp(apy) AS sd_apy, min(apy) AS min_apy, max(apy) AS max_apy,
+       max(apy) - min(apy) AS range_apy
+FROM l GROUP BY ALL HAVING count(*) >= 2"""
+
+REGIME_TRANSITIONS_SQL = f"""WITH {OBSERVATIONS_CTE},
+r AS (SELECT exchange, symbol_canonical, ts_utc,
+             CASE WHEN {NAN.format('apy_norm')} THEN NULL
+                  WHEN apy_norm >= 0.5 THEN 'extreme_pos'
+                  WHEN apy_norm <= -0.5 THEN 'extreme_neg' ELSE 'normal' END AS regime
+      FROM obs),
+p AS (SELECT exchange, regime,
+             lag(regime) OVER (PARTITION BY exchange, symbol_canonical ORDER BY ts_utc) AS prev,
+             row_number() OVER (PARTITION BY exchange, symbol_canonical ORDER BY ts_utc) AS i
+      FROM r)
+SELECT exchange, prev AS from_regime, regime AS to_regime, count(*) AS n_transitions
+FROM p WHERE i > 1 AND prev IS NOT NULL AND regime IS NOT NULL GROUP BY ALL"""

@@ -31,7 +31,7 @@ def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def norm(v):
+def norm(v, digits: int = 9):
     if v is None:
         return ("null",)
     if isinstance(v, bool):
@@ -41,7 +41,7 @@ def norm(v):
             return ("nan",)
         if math.isinf(v):
             return ("f", v)
-        return ("f", float(f"{v:.9g}"))
+        return ("f", float(f"{v:.{digits}g}"))
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -49,26 +49,43 @@ def norm(v):
     if isinstance(v, dt.date):
         return ("d", v.isoformat())
     if isinstance(v, (list, tuple)):
-        return ("l", tuple(norm(x) for x in v))
+        return ("l", tuple(norm(x, digits) for x in v))
     if isinstance(v, dict):
-        return ("m", tuple(sorted((k, norm(x)) for k, x in v.items())))
+        return ("m", tuple(sorted((k, norm(x, digits)) for k, x in v.items())))
     if hasattr(v, "asDict"):
-        return norm(v.asDict())
+        return norm(v.asDict(), digits)
     return ("v", v)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return norm(a) == norm(b)
+
+
 def spark_rows(sdf) -> tuple[list[str], list[tuple]]:
     return sdf.columns, [tuple(r) for r in sdf.collect()]
 
 
 def assert_same_bag(sdf, data_dir: str, sql: str) -> int:
-    """Assert equal column names and an equal bag of rows; return the row count."""
+    """Assert equal column names and an equal bag of rows; return the row count.
+
+    Rows are paired by a key rounded to six significant digits and then
+    compared value by value, doubles to a relative tolerance of 1e-9.
+    """
     lcols, lrows = spark_rows(sdf)
     rcols, rrows = duck_rows(data_dir, sql)
     assert lcols == rcols, (lcols, rcols)
-    left = sorted((tuple(norm(x) for x in r) for r in lrows), key=repr)
-    right = sorted((tuple(norm(x) for x in r) for r in rrows), key=repr)
-    assert len(left) == len(right), (len(left), len(right))
+    assert len(lrows) == len(rrows), (len(lrows), len(rrows))
+
+    def key(r):
+        return repr(tuple(norm(x, 6) for x in r))
+
+    left, right = sorted(lrows, key=key), sorted(rrows, key=key)
     for a, b in zip(left, right):
-        assert a == b, (a, b)
+        assert all(_close(x, y) for x, y in zip(a, b)), (a, b)
     return len(left)
