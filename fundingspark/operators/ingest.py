@@ -224,15 +224,21 @@ def checked_records(payloads: DataFrame, markets: DataFrame) -> DataFrame:
     return check_records(routed_entries(payloads, markets))
 
 
-def check_records(routed: DataFrame) -> DataFrame:
+def check_records(routed: DataFrame, keep_absent: bool = False) -> DataFrame:
     """Validate routed entries: parse each numeric leaf once, attach a reason.
 
     Every numeric leaf is parsed exactly once into a ``_p_`` column and the
     epoch length resolved once; ``reason`` is null for a convertible record,
     else ``bad_rate`` or ``bad_number``.  Entries without symbol or rate are
-    dropped.
+    dropped, or with ``keep_absent`` kept with ``_present`` false and no
+    reason, so per-payload counts can read the same table.
     """
-    present = routed.filter(F.col("symbol").isNotNull() & F.col("fundingRate").isNotNull())
+    present_flag = F.col("symbol").isNotNull() & F.col("fundingRate").isNotNull()
+    present = (
+        routed.withColumn("_present", present_flag)
+        if keep_absent
+        else routed.filter(present_flag).withColumn("_present", F.lit(True))
+    )
     leaves = DECIMAL_LEAVES + EPOCH_MS_LEAVES
     trimmed_leaves = present.select("*", *[trimmed(c).alias(f"_t_{c}") for c in leaves])
     cast = trimmed_leaves.select(
@@ -260,9 +266,9 @@ def check_records(routed: DataFrame) -> DataFrame:
     bad_number = F.lit(False)
     for c in DECIMAL_LEAVES[1:] + EPOCH_MS_LEAVES:
         bad_number = bad_number | (F.col(c).isNotNull() & F.col(_parsed(c)).isNull())
-    reason = F.when(F.col(_parsed("fundingRate")).isNull(), F.lit("bad_rate")).when(
-        bad_number, F.lit("bad_number")
-    )
+    reason = F.when(~F.col("_present"), F.lit(None).cast("string")).when(
+        F.col(_parsed("fundingRate")).isNull(), F.lit("bad_rate")
+    ).when(bad_number, F.lit("bad_number"))
     return with_resolved_interval(finite.withColumn("reason", reason), "info")
 
 
@@ -287,7 +293,7 @@ def canonical_rows(checked: DataFrame) -> DataFrame:
     (zero included) wins over amount times mark price, which needs a
     non-zero mark.
     """
-    ok = checked.filter(F.col("reason").isNull())
+    ok = checked.filter(F.col("_present") & F.col("reason").isNull())
     p = {c: F.col(_parsed(c)) for c in DECIMAL_LEAVES + EPOCH_MS_LEAVES}
     nxt, pts, mark = p["nextFundingRate"], p["fundingTimestamp"], p["markPrice"]
     hours = hours_or_default("_resolved_h")
@@ -359,7 +365,7 @@ def payload_counts(
     ``routed`` their routed entries; ``checked`` the checked records.
     """
     per_tick = checked.groupBy("tick_id").agg(
-        F.count_if(F.col("reason").isNull()).alias("rows_produced"),
+        F.count_if(F.col("_present") & F.col("reason").isNull()).alias("rows_produced"),
         F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
     )
     ok = (

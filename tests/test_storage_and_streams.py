@@ -183,3 +183,18 @@ def test_incremental_alert_state_equals_full_recomputation(spark, scratch, sf001
     keys = ["exchange", "symbol_canonical", "run_start_ts"]
     assert raised.select(*keys).distinct().count() == raised.count()
     assert sequence.anomaly_alerts(funding).join(raised, keys, "left_anti").count() == 0
+
+
+def test_load_writes_quarantine_and_counts_tables(spark, scratch, sf001):
+    from fundingspark.plans import ingest as ingest_jobs
+    from tests.oracle import assert_same_bag
+
+    targets = LoadTargets.under(f"{scratch}/load")
+    load_payloads(
+        spark, read_feed_ticks(spark, sf001), read_markets(spark, sf001), targets, read_funding(spark, sf001)
+    )
+    counts = spark.read.parquet(targets.counts_path).drop("batch")
+    assert_same_bag(counts, sf001, ingest_jobs.INGEST_COUNTS_SQL)
+    quarantined = spark.read.parquet(targets.quarantine_path).drop("batch")
+    expected = ingest_jobs.quarantine_payloads_job(spark, sf001, f"{scratch}/q")
+    assert bag(quarantined.drop("raw")) == bag(expected.drop("raw"))
