@@ -128,3 +128,29 @@ def parse_epoch_ms(c: str | Column) -> Column:
 
 def epoch_ms_is_bad(c: str | Column) -> Column:
     return col(c).isNotNull() & parse_epoch_ms(c).isNull()
+
+
+def first_non_zero(primary: str | Column, fallback: str | Column) -> Column:
+    """``primary`` unless it is null or zero, else ``fallback`` (zero kept there).
+
+    Venues report the next rate and the next payout time in one of two
+    fields; a zero first field means "not reported".
+    """
+    a = col(primary)
+    return F.when(a.isNotNull() & (a != 0), a).otherwise(col(fallback))
+
+
+def open_interest_usd(value: str | Column, amount: str | Column, mark: str | Column) -> Column:
+    """Reported notional (zero kept), else contracts times a non-zero mark price."""
+    v, m = col(value), col(mark)
+    return F.when(v.isNotNull(), v).when(m.isNotNull() & (m != 0), col(amount) * m)
+
+
+def utc_partition_values(ts: str | Column = "ts_utc") -> list[Column]:
+    """Zero-padded UTC year, month and day of a timestamp, for folder names."""
+    t = col(ts)
+    return [
+        F.date_format(t, "yyyy").alias("year"),
+        F.date_format(t, "MM").alias("month"),
+        F.date_format(t, "dd").alias("day"),
+    ]

@@ -21,6 +21,8 @@ from fundingspark.functions.columns import (
     DECIMAL_PATTERN,
     INTEGER_PATTERN,
     apy_norm,
+    first_non_zero,
+    open_interest_usd,
     trimmed,
 )
 from fundingspark.functions.intervals import hours_or_default, with_resolved_interval
@@ -233,12 +235,12 @@ def check_records(routed: DataFrame, keep_absent: bool = False) -> DataFrame:
     dropped, or with ``keep_absent`` kept with ``_present`` false and no
     reason, so per-payload counts can read the same table.
     """
-    present_flag = F.col("symbol").isNotNull() & F.col("fundingRate").isNotNull()
-    present = (
-        routed.withColumn("_present", present_flag)
-        if keep_absent
-        else routed.filter(present_flag).withColumn("_present", F.lit(True))
-    )
+    if keep_absent:
+        present = routed.withColumn(
+            "_present", F.col("symbol").isNotNull() & F.col("fundingRate").isNotNull()
+        )
+    else:
+        present = valid_rates(routed).withColumn("_present", F.lit(True))
     leaves = DECIMAL_LEAVES + EPOCH_MS_LEAVES
     trimmed_leaves = present.select("*", *[trimmed(c).alias(f"_t_{c}") for c in leaves])
     cast = trimmed_leaves.select(
@@ -285,7 +287,12 @@ def quarantine(checked: DataFrame) -> DataFrame:
     )
 
 
-def canonical_rows(checked: DataFrame) -> DataFrame:
+def valid_rates(entries: DataFrame) -> DataFrame:
+    """Records with both a symbol and a funding rate; a zero rate stays."""
+    return entries.filter(F.col("symbol").isNotNull() & F.col("fundingRate").isNotNull())
+
+
+def canonicalize(checked: DataFrame) -> DataFrame:
     """Convert accepted records to canonical rows plus tick_id, feed_key, entry_pos.
 
     Zero and null follow the feeds' conventions: a zero next rate or payout
@@ -295,7 +302,6 @@ def canonical_rows(checked: DataFrame) -> DataFrame:
     """
     ok = checked.filter(F.col("_present") & F.col("reason").isNull())
     p = {c: F.col(_parsed(c)) for c in DECIMAL_LEAVES + EPOCH_MS_LEAVES}
-    nxt, pts, mark = p["nextFundingRate"], p["fundingTimestamp"], p["markPrice"]
     hours = hours_or_default("_resolved_h")
     return ok.select(
         "tick_id",
@@ -306,22 +312,22 @@ def canonical_rows(checked: DataFrame) -> DataFrame:
         F.col("symbol").alias("symbol_canonical"),
         p["fundingRate"].alias("funding_rate"),
         hours.alias("funding_interval_h"),
-        F.when(nxt.isNotNull() & (nxt != 0), nxt).otherwise(p["predictedRate"]).alias("predicted_rate"),
+        first_non_zero(p["nextFundingRate"], p["predictedRate"]).alias("predicted_rate"),
         F.timestamp_millis(
-            F.when(pts.isNotNull() & (pts != 0), pts).otherwise(p["nextFundingTimestamp"])
+            first_non_zero(p["fundingTimestamp"], p["nextFundingTimestamp"])
         ).alias("next_funding_ts"),
-        mark.alias("mark_price"),
+        p["markPrice"].alias("mark_price"),
         p["indexPrice"].alias("index_price"),
-        F.when(p["openInterestValue"].isNotNull(), p["openInterestValue"])
-        .when(mark.isNotNull() & (mark != 0), p["openInterestAmount"] * mark)
-        .alias("open_interest_usd"),
+        open_interest_usd(
+            p["openInterestValue"], p["openInterestAmount"], p["markPrice"]
+        ).alias("open_interest_usd"),
         p["quoteVolume"].alias("volume_24h_usd"),
     ).withColumn("apy_norm", apy_norm("funding_rate", "funding_interval_h"))
 
 
 def venue_snapshot(feed_ticks: DataFrame, markets: DataFrame) -> DataFrame:
     """One canonical row per routed, valid funding record of each distinct payload."""
-    rows = canonical_rows(checked_records(distinct_payloads(feed_ticks), markets))
+    rows = canonicalize(checked_records(distinct_payloads(feed_ticks), markets))
     return rows.select("tick_id", "feed_key", *CANONICAL_COLUMNS)
 
 

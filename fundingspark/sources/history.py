@@ -23,6 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundingspark.functions.columns import utc_partition_values
 from fundingspark.schema import CANONICAL_COLUMNS, HISTORY_SCHEMA, PARTITION_COLUMNS
 
 VERSIONS_DIR = "_versions"
@@ -66,12 +67,7 @@ def publish_version(spark: SparkSession, root: str, version_dir: str) -> None:
 
 def with_partition_values(rows: DataFrame) -> DataFrame:
     """Canonical rows plus zero-padded UTC year, month and day folder values."""
-    return rows.select(
-        *CANONICAL_COLUMNS,
-        F.date_format("ts_utc", "yyyy").alias("year"),
-        F.date_format("ts_utc", "MM").alias("month"),
-        F.date_format("ts_utc", "dd").alias("day"),
-    )
+    return rows.select(*CANONICAL_COLUMNS, *utc_partition_values("ts_utc"))
 
 
 def write_days(rows: DataFrame, path: str, mode: str = "append") -> None:
