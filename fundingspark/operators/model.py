@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from fundingspark.operators.recency import SERIES
 from fundingspark.operators.sequence import DEFAULT_CHUNK_MINUTES, flagged_observations
 from fundingspark.schema import DEFAULT_ABS_APY, DEFAULT_MIN_VOL, DEFAULT_PERSIST_N
+from fundingspark.session import checkpoint_root
 
 NUMERIC_FEATURES = [
     "log_abs_apy",
@@ -82,7 +83,8 @@ def anomaly_persistence_predictions(
     the model; the later runs are scored.  Columns: exchange,
     symbol_canonical, start_ts, p_persist, predicted, persisted.
     """
-    starts = anomaly_starts(funding, abs_apy, min_vol, persist_n).cache()
+    checkpoint_root(funding.sparkSession)
+    starts = anomaly_starts(funding, abs_apy, min_vol, persist_n).checkpoint()
     t = starts.select(F.unix_micros("start_ts").cast("double").alias("t"))
     cutoff = t.approxQuantile("t", [float(train_fraction)], 0.001)
     cut = F.lit(cutoff[0] if cutoff else 0.0)
