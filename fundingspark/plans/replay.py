@@ -39,7 +39,7 @@ ANOMALY_BACKTEST_SQL = f"""WITH {_GRID_FRESH},
 q AS (SELECT t, exchange, symbol_canonical FROM ranked WHERE rn <= 3
       GROUP BY ALL HAVING count(*) = 3 AND min(abs(apy_norm)) >= 0.5
          AND min(coalesce(volume_24h_usd, 0)) >= 2000000)
-SELECT make_timestamp(r.t) AS as_of, r.exchange, r.symbol_canonical, r.ts_utc, r.apy_norm
+SELECT timezone('UTC', make_timestamp(r.t)) AS as_of, r.exchange, r.symbol_canonical, r.ts_utc, r.apy_norm
 FROM ranked r SEMI JOIN q USING (t, exchange, symbol_canonical) WHERE r.rn = 1"""
 
 BREAKEVEN_HISTORY_SQL = f"""WITH {_GRID_FRESH},
@@ -56,6 +56,6 @@ pairs AS (
     JOIN latest s ON s.t = e.t AND s.symbol_canonical = e.symbol_canonical AND s.exchange = e.venue_max
     JOIN latest l ON l.t = e.t AND l.symbol_canonical = e.symbol_canonical AND l.exchange = e.venue_min
     WHERE e.venue_count >= 2)
-SELECT make_timestamp(t) AS as_of, symbol_canonical, short_venue, long_venue, epoch_yield,
+SELECT timezone('UTC', make_timestamp(t)) AS as_of, symbol_canonical, short_venue, long_venue, epoch_yield,
        (CAST(0.002 AS DOUBLE) + CAST(0.0005 AS DOUBLE)) / epoch_yield AS breakeven_epochs
 FROM pairs WHERE epoch_yield > 0"""

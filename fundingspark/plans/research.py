@@ -30,7 +30,7 @@ def predicted_rate_error_job(spark: SparkSession, data_dir: str, window_min: int
 # --- Reference SQL (DuckDB dialect) with default parameters ---
 
 SPREAD_HISTORY_SQL = f"""WITH {OBSERVATIONS_CTE},
-b AS (SELECT *, make_timestamp((epoch_us(ts_utc) // 3600000000) * 3600000000) AS bucket_start
+b AS (SELECT *, timezone('UTC', make_timestamp((epoch_us(ts_utc) // 3600000000) * 3600000000)) AS bucket_start
       FROM obs),
 last AS (SELECT exchange, symbol_canonical, bucket_start, arg_max(apy_norm, ts_utc) AS apy
          FROM b GROUP BY ALL),
@@ -100,7 +100,7 @@ def regime_transitions_job(spark: SparkSession, data_dir: str, abs_apy: float =
 
 
 VENUE_RATE_DISPERSION_SQL = f"""WITH {OBSERVATIONS_CTE},
-b AS (SELECT *, make_timestamp((epoch_us(ts_utc) // 3600000000) * 3600000000) AS bucket_start
+b AS (SELECT *, timezone('UTC', make_timestamp((epoch_us(ts_utc) // 3600000000) * 3600000000)) AS bucket_start
       FROM obs),
 last AS (SELECT exchange, symbol_canonical, bucket_start, arg_max(apy_norm, ts_utc) AS apy
          FROM b GROUP BY ALL),
