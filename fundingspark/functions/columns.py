@@ -74,15 +74,19 @@ def round_half_even_tenth_percent(c: str | Column) -> Column:
     return F.rint(col(c) * F.lit(100.0) * F.lit(10.0)) / F.lit(10.0)
 
 
+MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_DAY = 86_400_000_000
+
+
 def whole_minutes_between(start: str | Column, end: str | Column) -> Column:
-    """Minutes between two times after truncating both to the whole minute."""
-    return F.floor(
-        (
-            F.unix_seconds(F.date_trunc("minute", col(end)))
-            - F.unix_seconds(F.date_trunc("minute", col(start)))
-        )
-        / F.lit(60)
-    ).cast("bigint")
+    """Minutes between two times after truncating both to the whole UTC minute.
+
+    Epoch arithmetic, so the result does not depend on the session time zone.
+    """
+    def minute(c: str | Column) -> Column:
+        return F.floor(F.unix_micros(col(c)) / F.lit(MICROS_PER_MINUTE))
+
+    return (minute(end) - minute(start)).cast("bigint")
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
@@ -91,7 +95,9 @@ def seconds_between(start: str | Column, end: str | Column) -> Column:
 
 
 def utc_date(c: str | Column = "ts_utc") -> Column:
-    return F.to_date(col(c))
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    days = F.floor(F.unix_micros(col(c)) / F.lit(MICROS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(days)
 
 
 # A decimal number as venues send it: optional sign, digits with an optional
@@ -148,9 +154,9 @@ def open_interest_usd(value: str | Column, amount: str | Column, mark: str | Col
 
 def utc_partition_values(ts: str | Column = "ts_utc") -> list[Column]:
     """Zero-padded UTC year, month and day of a timestamp, for folder names."""
-    t = col(ts)
+    d = utc_date(ts)
     return [
-        F.date_format(t, "yyyy").alias("year"),
-        F.date_format(t, "MM").alias("month"),
-        F.date_format(t, "dd").alias("day"),
+        F.lpad(F.year(d).cast("string"), 4, "0").alias("year"),
+        F.lpad(F.month(d).cast("string"), 2, "0").alias("month"),
+        F.lpad(F.dayofmonth(d).cast("string"), 2, "0").alias("day"),
     ]

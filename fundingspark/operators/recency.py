@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundingspark.functions.columns import newest_first, preferred_row_key
+from fundingspark.functions.columns import newest_first, preferred_row_key, utc_date
 from fundingspark.schema import (
     CANONICAL_COLUMNS,
     DEFAULT_MAX_AGE_MIN,
@@ -55,9 +55,9 @@ def _date_bound(df: DataFrame, lower: Column | None, upper: Column | None) -> Co
     day = F.make_date("year", "month", "day")
     cond = F.lit(True)
     if lower is not None:
-        cond = cond & (day >= F.to_date(lower))
+        cond = cond & (day >= utc_date(lower))
     if upper is not None:
-        cond = cond & (day <= F.to_date(upper))
+        cond = cond & (day <= utc_date(upper))
     return cond
 
 

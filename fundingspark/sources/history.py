@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundingspark.functions.columns import utc_partition_values
+from fundingspark.functions.columns import utc_date, utc_partition_values
 from fundingspark.schema import CANONICAL_COLUMNS, HISTORY_SCHEMA, PARTITION_COLUMNS
 
 VERSIONS_DIR = "_versions"
@@ -88,10 +88,9 @@ def write_days(rows: DataFrame, path: str, mode: str = "append") -> None:
 
 def day_counts(rows: DataFrame) -> DataFrame:
     """Rows per UTC calendar date as int year, month, day and bigint rows."""
+    d = utc_date("ts_utc")
     return rows.groupBy(
-        F.year("ts_utc").alias("year"),
-        F.month("ts_utc").alias("month"),
-        F.dayofmonth("ts_utc").alias("day"),
+        F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day")
     ).agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -198,3 +198,20 @@ def test_load_writes_quarantine_and_counts_tables(spark, scratch, sf001):
     quarantined = spark.read.parquet(targets.quarantine_path).drop("batch")
     expected = ingest_jobs.quarantine_payloads_job(spark, sf001, f"{scratch}/q")
     assert bag(quarantined.drop("raw")) == bag(expected.drop("raw"))
+
+
+def test_partition_dates_are_utc_in_any_session_zone(spark, scratch):
+    before = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=1704153599999)
+    after = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=1704153600000)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        rows = funding_frame(
+            spark,
+            [funding_row(before, "okx", "BTC", 0.0001, 8), funding_row(after, "okx", "BTC", 0.0001, 8)],
+        )
+        counts = history.partitioned_append(spark, rows, scratch).collect()
+        assert sorted((r.year, r.month, r.day) for r in counts) == [(2024, 1, 1), (2024, 1, 2)]
+        assert sorted(os.listdir(f"{scratch}/year=2024/month=01")) == ["day=01", "day=02"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
