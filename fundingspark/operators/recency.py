@@ -38,9 +38,16 @@ def as_of_literal(as_of: AsOf) -> Column:
 def history_end(funding: DataFrame) -> dt.datetime | None:
     """Greatest ts_utc of a history: the natural evaluation time for replays.
 
-    A single-row aggregate over one column; only that scalar reaches the
-    Spark driver.
+    A single-row aggregate; only that scalar reaches the Spark driver.  On
+    the day-partitioned store the newest day is found from the partition
+    values first, so only that day's files are scanned for the time.
     """
+    if set(PARTITION_COLUMNS).issubset(funding.columns):
+        day = F.make_date("year", "month", "day")
+        last_day = funding.select(F.max(day).alias("d")).first()["d"]
+        if last_day is None:
+            return None
+        funding = funding.filter(day == F.lit(last_day))
     return funding.agg(F.max("ts_utc").alias("t")).first()["t"]
 
 
