@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fundingspark.functions.columns import extreme_and_liquid, preferred_row_key
 from fundingspark.operators.recency import SERIES, newest_per_series
 from fundingspark.schema import CANONICAL_COLUMNS, DEFAULT_ABS_APY, DEFAULT_MIN_VOL
-from fundingspark.session import checkpoint_root, materialize
+from fundingspark.session import checkpoint_root, materialize, new_work_dir
 
 DEFAULT_CHUNK_MINUTES = 60
 
@@ -265,11 +265,26 @@ def reversion_ar1_fit(
     )
 
 
-def _levels_needed(n_chunks: int) -> int:
-    levels = 0
-    while (1 << levels) < max(n_chunks, 1):
-        levels += 1
-    return levels + 1
+def with_series_index(obs: DataFrame, chunk_minutes: int = DEFAULT_CHUNK_MINUTES) -> DataFrame:
+    """Add ``_i``: the 0-based position of each row in its series' time order.
+
+    Row numbers within (series, chunk) plus the number of rows of all
+    earlier chunks, carried by a window over per-chunk counts.
+    """
+    o = obs if "_chunk" in obs.columns else obs.withColumn("_chunk", time_chunk("ts_utc", chunk_minutes))
+    o = o.withColumn(
+        "_k", F.row_number().over(Window.partitionBy(*SERIES, "_chunk").orderBy("ts_utc")) - 1
+    )
+    counts = o.groupBy(*SERIES, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*SERIES).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *SERIES, "_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off")
+    )
+    return (
+        o.join(offsets, [*SERIES, "_chunk"])
+        .withColumn("_i", (F.col("_off") + F.col("_k")).cast("bigint"))
+        .drop("_k", "_off")
+    )
 
 
 def anomaly_half_life(
@@ -284,92 +299,102 @@ def anomaly_half_life(
     the series after peak_ts (inside or after the run, NaN skipped) with
     |apy_norm| <= peak_abs_apy / 2; null when none exists.
 
-    The search never pairs a run with a whole series.  Observations are
-    summarised as the minimum |apy_norm| per (series, time chunk), and those
-    minima are stacked into a binary hierarchy over chunk numbers.  The first
-    chunk after the peak's chunk holding a small enough value is found by
-    one join of runs x levels (the right-hand sibling blocks, in time order)
-    and a descent of one join per level; only the peak's chunk and the found
-    chunk are scanned at row level.
+    The search pairs no run with rows.  Non-NaN observations get their
+    position in the series; minima of |apy_norm| over aligned blocks of
+    1, 2, 4, ... positions are written once per level.  The first block after
+    the peak holding a small enough value is found with one join of runs x
+    levels (the right-hand sibling blocks, in position order), then one join
+    per level descends to the position, reading only that level's minima.
     """
-    checkpoint_root(funding.sparkSession)
+    spark = funding.sparkSession
+    checkpoint_root(spark)
     chunked = materialize(chunked_observations(funding, chunk_minutes), "observations")
     episodes = anomaly_episodes(funding, abs_apy, min_vol, chunk_minutes, chunked)
-    obs = chunked.filter(~F.isnan("apy_norm")).select(
-        *SERIES, "ts_utc", F.abs("apy_norm").alias("v"), F.col("_chunk").alias("chunk")
+    valid = chunked.filter(~F.isnan("apy_norm")).select(
+        *SERIES, "ts_utc", F.abs("apy_norm").alias("v"), "_chunk"
     )
-    bounds = obs.agg(F.min("chunk").alias("lo"), F.max("chunk").alias("hi")).first()
+    indexed = materialize(with_series_index(valid, chunk_minutes).drop("_chunk"), "positions")
     runs = episodes.select(
         *SERIES,
         "start_ts",
         "peak_ts",
         "peak_abs_apy",
         (F.col("peak_abs_apy") / F.lit(2.0)).alias("thr"),
-    ).checkpoint()
-    if bounds["lo"] is None:
+    )
+    top = indexed.agg(F.max("_i").alias("m")).first()["m"]
+    minutes = (F.unix_micros("half_ts") - F.unix_micros("peak_ts")).cast("double") / F.lit(60e6)
+    if top is None:
         return runs.select(
             *SERIES, "start_ts", "peak_ts", "peak_abs_apy",
-            F.lit(None).cast("timestamp").alias("half_ts"),
-            F.lit(None).cast("double").alias("half_life_minutes"),
+            F.lit(None).cast("timestamp").alias("half_ts"), F.lit(None).cast("double").alias("half_life_minutes"),
+        )
+    n_levels = int(top).bit_length() + 1
+
+    # Block minima per level, each level built from the one below it.
+    blocks_root = new_work_dir(spark, "position-blocks")
+    level = indexed.select(*SERIES, F.col("_i").alias("block"), F.col("v").alias("m"))
+    level.withColumn("level", F.lit(0)).write.partitionBy("level").parquet(blocks_root)
+    for k in range(1, n_levels):
+        below = spark.read.parquet(blocks_root).filter(F.col("level") == k - 1)
+        (
+            below.groupBy(*SERIES, F.shiftright("block", 1).alias("block"))
+            .agg(F.min("m").alias("m"))
+            .withColumn("level", F.lit(k))
+            .write.mode("append")
+            .partitionBy("level")
+            .parquet(blocks_root)
         )
-    base = int(bounds["lo"])
-    n_levels = _levels_needed(int(bounds["hi"]) - base + 1)
-    obs = obs.withColumn("c", F.col("chunk") - F.lit(base)).drop("chunk")
-    queries = runs.withColumn("c0", time_chunk("peak_ts", chunk_minutes) - F.lit(base))
-
-    # Rows of one chunk joined to the runs that search it.
-    def first_in_chunk(q: DataFrame, chunk_col: str) -> DataFrame:
-        j = q.join(
-            obs.withColumnRenamed("c", chunk_col).withColumnRenamed("ts_utc", "_ts"),
-            [*SERIES, chunk_col],
-        ).filter((F.col("_ts") > F.col("peak_ts")) & (F.col("v") <= F.col("thr")))
-        return j.groupBy(*SERIES, "start_ts").agg(F.min("_ts").alias("half_ts"))
-
-    in_peak_chunk = first_in_chunk(queries, "c0")
-
-    # Block minima for every level: level k block b covers chunks [b*2^k, (b+1)*2^k).
-    level0 = obs.groupBy(*SERIES, "c").agg(F.min("v").alias("m"))
-    blocks = None
-    for k in range(n_levels):
-        lk = level0.groupBy(*SERIES, F.shiftright("c", k).alias("block")).agg(
-            F.min("m").alias("m")
-        ).withColumn("level", F.lit(k))
-        blocks = lk if blocks is None else blocks.unionByName(lk)
-    blocks = blocks.checkpoint()
-
-    # Ascent: right-hand sibling blocks after the peak's chunk, smallest level first.
-    pending = queries.join(in_peak_chunk.select(*SERIES, "start_ts"), [*SERIES, "start_ts"], "left_anti")
-    siblings = pending.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(n_levels - 1)))).withColumn(
-        "own", F.expr("shiftright(c0, level)")
-    ).filter(F.col("own") % 2 == 0).withColumn("block", F.col("own") + 1)
+    blocks = spark.read.parquet(blocks_root)
+
+    queries = runs.join(
+        indexed.select(*SERIES, F.col("ts_utc").alias("peak_ts"), F.col("_i").alias("i0")),
+        [*SERIES, "peak_ts"],
+    ).checkpoint()
+
+    # Ascent: right-hand sibling blocks after the peak, smallest level first.
+    siblings = (
+        queries.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(n_levels - 1))))
+        .withColumn("own", F.expr("shiftright(i0, level)"))
+        .filter(F.col("own") % 2 == 0)
+        .withColumn("block", F.col("own") + 1)
+    )
     hits = siblings.join(blocks, [*SERIES, "level", "block"]).filter(F.col("m") <= F.col("thr"))
-    found = hits.groupBy(*SERIES, "start_ts").agg(
-        F.min(F.struct("level", "block")).alias("f"), F.first("thr").alias("thr"),
-        F.first("peak_ts").alias("peak_ts"),
-    ).select(*SERIES, "start_ts", "thr", "peak_ts", F.col("f.level").alias("level"), F.col("f.block").alias("block"))
-
-    # Descent: step into the left child when it holds a small enough value, else the right.
-    for _ in range(n_levels - 1):
-        left = blocks.select(
-            *SERIES, F.col("level").alias("_lv"), F.col("block").alias("_lb"), F.col("m").alias("_lm")
+    found = (
+        hits.groupBy(*SERIES, "start_ts", "thr")
+        .agg(F.min(F.struct("level", "block")).alias("f"))
+        .select(*SERIES, "start_ts", "thr", F.col("f.level").alias("level"), F.col("f.block").alias("block"))
+        .checkpoint()
+    )
+
+    # Descent: one level per step, reading only the minima of the level below.
+    # Runs at other levels get a null join key and pass through unchanged, so
+    # the steps form one chain of joins evaluated in a single job.
+    for k in range(n_levels - 1, 0, -1):
+        child = blocks.filter(F.col("level") == k - 1).select(
+            *SERIES, F.col("block").alias("_left"), F.col("m").alias("_lm")
         )
+        here = F.col("level") == k
         found = (
-            found.withColumn("_lv", F.col("level") - 1)
-            .withColumn("_lb", F.col("block") * 2)
-            .join(left, [*SERIES, "_lv", "_lb"], "left")
+            found.withColumn("_left", F.when(here, F.col("block") * 2))
+            .join(child, [*SERIES, "_left"], "left")
             .select(
-                *SERIES, "start_ts", "thr", "peak_ts",
-                F.when(F.col("level") > 0, F.col("level") - 1).otherwise(F.col("level")).alias("level"),
-                F.when(F.col("level") == 0, F.col("block"))
-                .when(F.col("_lm") <= F.col("thr"), F.col("block") * 2)
-                .otherwise(F.col("block") * 2 + 1)
+                *SERIES,
+                "start_ts",
+                "thr",
+                F.when(here, F.lit(k - 1)).otherwise(F.col("level")).alias("level"),
+                F.when(
+                    here,
+                    F.when(F.col("_lm") <= F.col("thr"), F.col("_left")).otherwise(F.col("_left") + 1),
+                )
+                .otherwise(F.col("block"))
                 .alias("block"),
             )
         )
-    later = first_in_chunk(found.withColumnRenamed("block", "c1"), "c1")
 
-    half = in_peak_chunk.unionByName(later)
-    minutes = (F.unix_micros("half_ts") - F.unix_micros("peak_ts")).cast("double") / F.lit(60e6)
+    half = found.join(
+        indexed.select(*SERIES, F.col("_i").alias("block"), F.col("ts_utc").alias("half_ts")),
+        [*SERIES, "block"],
+    ).select(*SERIES, "start_ts", "half_ts")
     return runs.join(half, [*SERIES, "start_ts"], "left").select(
         *SERIES, "start_ts", "peak_ts", "peak_abs_apy", "half_ts", minutes.alias("half_life_minutes")
     )
