@@ -122,3 +122,25 @@ p AS (SELECT exchange, regime,
       FROM r)
 SELECT exchange, prev AS from_regime, regime AS to_regime, count(*) AS n_transitions
 FROM p WHERE i > 1 AND prev IS NOT NULL AND regime IS NOT NULL GROUP BY ALL"""
+
+
+def funding_basis_divergence_job(spark: SparkSession, data_dir: str, min_obs: int = 3) -> DataFrame:
+    return research.funding_basis_divergence(read_funding(spark, data_dir), min_obs)
+
+
+FUNDING_BASIS_DIVERGENCE_SQL = f"""WITH {OBSERVATIONS_CTE},
+f AS (SELECT *, CASE WHEN index_price <> 0 THEN (mark_price - index_price) / index_price END AS basis
+      FROM obs),
+flagged AS (SELECT *, coalesce(NOT {NAN.format('funding_rate')} AND abs(basis) >= 0.0005
+                               AND ((basis > 0 AND funding_rate < 0) OR (basis < 0 AND funding_rate > 0)),
+                               false) AS d
+            FROM f),
+marked AS (SELECT *, d AND NOT coalesce(lag(d) OVER (PARTITION BY exchange, symbol_canonical
+                                                     ORDER BY ts_utc), false) AS s
+           FROM flagged),
+runs AS (SELECT *, sum(CAST(s AS INTEGER)) OVER (PARTITION BY exchange, symbol_canonical ORDER BY ts_utc
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_id
+         FROM marked)
+SELECT exchange, symbol_canonical, min(ts_utc) AS start_ts, max(ts_utc) AS end_ts, count(*) AS n_obs,
+       avg(basis) * 1e4 AS mean_basis_bps, avg(apy_norm) AS mean_apy
+FROM runs WHERE d GROUP BY exchange, symbol_canonical, run_id HAVING count(*) >= 3"""
