@@ -215,3 +215,16 @@ def test_partition_dates_are_utc_in_any_session_zone(spark, scratch):
         assert sorted(os.listdir(f"{scratch}/year=2024/month=01")) == ["day=01", "day=02"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_breakeven_alerts_append_to_the_alerts_table(spark, scratch, sf001):
+    from fundingspark.plans import costs
+
+    path = f"{scratch}/alerts"
+    first = costs.breakeven_alerts_job(spark, sf001, alerts_path=path).collect()
+    costs.breakeven_alerts_job(spark, sf001, alerts_path=path)
+    table = spark.read.parquet(path)
+    assert len(first) > 0
+    assert table.count() == 2 * len(first)
+    assert all(r.breakeven_epochs <= 3 for r in first)
+    assert {"title", "message", "priority", "raised_at"} <= set(table.columns)
