@@ -175,3 +175,20 @@ def test_persistence_model_beats_majority_class(spark, data_root):
     accuracy = sum(r.predicted == r.persisted for r in rows) / len(rows)
     majority = max(sum(r.persisted for r in rows), sum(not r.persisted for r in rows)) / len(rows)
     assert accuracy > majority
+
+
+def test_heavy_series_finds_a_hot_key(spark):
+    import datetime as dt
+
+    from tests.rows import funding_frame, funding_row
+
+    # Made-up history: one series holds about a third of all rows.
+    base = dt.datetime(2024, 1, 1)
+    rows = [funding_row(base + dt.timedelta(seconds=45 * i), "okx", "HOT", 0.0001, 8) for i in range(300)]
+    for s in range(60):
+        rows += [
+            funding_row(base + dt.timedelta(seconds=45 * i), "bybit", f"S{s}", 0.0001, 8)
+            for i in range(10)
+        ]
+    heavy = approx.approx_heavy_series(funding_frame(spark, rows), share=0.02).collect()
+    assert [(r.exchange, r.symbol_canonical, r.rows_est) for r in heavy] == [("okx", "HOT", 300)]
