@@ -192,3 +192,52 @@ def test_heavy_series_finds_a_hot_key(spark):
         ]
     heavy = approx.approx_heavy_series(funding_frame(spark, rows), share=0.02).collect()
     assert [(r.exchange, r.symbol_canonical, r.rows_est) for r in heavy] == [("okx", "HOT", 300)]
+
+
+def test_runs_on_a_hot_series_match_a_plain_pass(spark):
+    import datetime as dt
+    import math
+    import random
+
+    from tests.rows import funding_frame, funding_row
+
+    # Made-up hot series: thousands of polls, repeated times, NaN rates, missing volumes.
+    rng = random.Random(3)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(3000):
+        ts = base + dt.timedelta(seconds=20 * (i // 2))
+        rate = rng.choice([0.0001, 0.0003, 0.0006, -0.0007, float("nan")])
+        vol = rng.choice([None, 1e6, 3e6, 5e6])
+        rows.append(funding_row(ts, "okx", "HOT", rate, 8, vol))
+    df = funding_frame(spark, rows)
+
+    def key(r):
+        tie = [r[3], r[4]] + [(-math.inf if v is None else v) for v in r[5:]]
+        return [(math.inf if isinstance(v, float) and math.isnan(v) else v) for v in tie]
+
+    best = {}
+    for r in rows:
+        if r[0] not in best or key(r) > key(best[r[0]]):
+            best[r[0]] = r
+    episodes, start, count, prev_hot = [], None, 0, False
+    for ts in sorted(best):
+        r = best[ts]
+        apy = r[11]
+        hot = (not math.isnan(apy)) and abs(apy) >= 0.5 and (r[10] or 0.0) >= 2e6
+        if hot and not prev_hot:
+            start, count = ts, 0
+        if hot:
+            count += 1
+        if prev_hot and not hot:
+            episodes.append((start, count))
+        prev_hot = hot
+    if prev_hot:
+        episodes.append((start, count))
+
+    for chunk in (1, 5, 60):
+        got = sorted(
+            (r.start_ts, r.n_obs)
+            for r in sequence.anomaly_episodes(df, chunk_minutes=chunk).collect()
+        )
+        assert got == sorted(episodes), chunk
