@@ -228,3 +228,15 @@ def test_breakeven_alerts_append_to_the_alerts_table(spark, scratch, sf001):
     assert table.count() == 2 * len(first)
     assert all(r.breakeven_epochs <= 3 for r in first)
     assert {"title", "message", "priority", "raised_at"} <= set(table.columns)
+
+
+def test_readers_see_a_store_before_or_after_compaction(spark, scratch, sf001):
+    funding = read_funding(spark, sf001)
+    history.partitioned_append(spark, funding, scratch)
+    history.partitioned_append(spark, funding.limit(100), scratch)
+    before = history.read_history(spark, scratch)
+    n_before = funding.count() + 100
+    history.compact_history(spark, scratch)
+    after = history.read_history(spark, scratch)
+    assert before.count() == n_before
+    assert after.count() == funding.distinct().count()
