@@ -131,3 +131,14 @@ def test_repeated_payloads_count_once_and_counts(spark):
     assert (counts[10].rows_produced, counts[10].symbols_attempted) == (0, None)
     lat = ingest.delivery_latency(feed).first()
     assert (lat.n_payloads, lat.n_redelivered, lat.mean_latency_s) == (2, 1, pytest.approx(1.0))
+
+
+def test_snapshot_all_uses_each_venue_newest_payload(spark):
+    older = payload(1, "okx", 1704067200000, "batch", [rate_entry("OLD", rate="0.0001")])
+    tie_big = payload(3, "okx", 1704067245000, "batch", [rate_entry("BIG", rate="0.0001")])
+    tie_small = payload(2, "okx", 1704067245000, "batch", [rate_entry("SMALL", rate="0.0001")])
+    empty_newest = payload(5, "gate", 1704067290000, "unsupported", None)
+    gate_older = payload(4, "gate", 1704067200000, "batch", [rate_entry("GOLD", rate="0.0001")])
+    feed = feed_frame(spark, [older, tie_big, tie_small, empty_newest, gate_older, tie_small])
+    rows = ingest.snapshot_all(feed, markets_frame(spark, MARKETS)).collect()
+    assert [(r.exchange, r.symbol_canonical) for r in rows] == [("okx", "SMALL")]
