@@ -138,3 +138,18 @@ def test_tie_rule_prefers_higher_rate_then_nan(spark):
     rates = [r.funding_rate for r in ranked.collect()]
     assert rates[1:] == [0.0003, 0.0001]
     assert isinstance(AS_OF, dt.datetime)
+
+
+def test_stale_series_lists_a_delisted_symbol(spark):
+    from tests.rows import funding_row
+
+    # Made-up venue: ADA stops two hours before the venue's last poll; BTC keeps reporting.
+    rows = [
+        funding_row(at(0, 0), "okx", "ADA", 0.0001, 8),
+        funding_row(at(0, 0), "okx", "BTC", 0.0001, 8),
+        funding_row(at(2, 0), "okx", "BTC", 0.0001, 8),
+        funding_row(at(2, 0), "gate", "ETH", 0.0001, 8),
+    ]
+    got = health.stale_series(funding_frame(spark, rows), at(3, 0), stale_minutes=60).collect()
+    assert [(r.exchange, r.symbol_canonical, r.silent_minutes) for r in got] == [("okx", "ADA", 120.0)]
+    assert health.stale_series(funding_frame(spark, rows), at(1, 0)).count() == 0
