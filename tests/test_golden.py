@@ -153,3 +153,20 @@ def test_stale_series_lists_a_delisted_symbol(spark):
     got = health.stale_series(funding_frame(spark, rows), at(3, 0), stale_minutes=60).collect()
     assert [(r.exchange, r.symbol_canonical, r.silent_minutes) for r in got] == [("okx", "ADA", 120.0)]
     assert health.stale_series(funding_frame(spark, rows), at(1, 0)).count() == 0
+
+
+def test_collection_gaps_keep_milliseconds(spark):
+    from tests.rows import funding_row
+
+    # Made-up polls: a 200.5 s silence between the second and third tick of okx.
+    rows = [
+        funding_row(at(0, 0, 0), "okx", "BTC", 0.0001, 8),
+        funding_row(at(0, 0, 45), "okx", "BTC", 0.0001, 8),
+        funding_row(at(0, 0, 45), "okx", "ETH", 0.0001, 8),
+        funding_row(at(0, 4, 5, 500), "okx", "BTC", 0.0001, 8),
+        funding_row(at(0, 4, 50), "okx", "BTC", 0.0001, 8),
+    ]
+    got = health.collection_gaps(funding_frame(spark, rows)).collect()
+    assert [(r.exchange, r.gap_start, r.gap_end, r.gap_s) for r in got] == [
+        ("okx", at(0, 0, 45), at(0, 4, 5, 500), 200.5)
+    ]
