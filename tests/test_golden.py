@@ -170,3 +170,11 @@ def test_collection_gaps_keep_milliseconds(spark):
     assert [(r.exchange, r.gap_start, r.gap_end, r.gap_s) for r in got] == [
         ("okx", at(0, 0, 45), at(0, 4, 5, 500), 200.5)
     ]
+
+
+def test_unknown_symbol_has_no_venues_or_history(golden):
+    assert health.symbol_venues(golden, "NOPE").count() == 0
+    assert health.symbol_history(golden, "NOPE", ["okx"]).count() == 0
+    assert [r.exchange for r in health.symbol_venues(golden, "BTC").collect()] == ["binance", "okx"]
+    pct = [r.apy_pct for r in health.symbol_history(golden, "BTC", ["okx"]).collect()]
+    assert pct == [pytest.approx(-21.9)]
