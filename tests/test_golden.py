@@ -178,3 +178,12 @@ def test_unknown_symbol_has_no_venues_or_history(golden):
     assert [r.exchange for r in health.symbol_venues(golden, "BTC").collect()] == ["binance", "okx"]
     pct = [r.apy_pct for r in health.symbol_history(golden, "BTC", ["okx"]).collect()]
     assert pct == [pytest.approx(-21.9)]
+
+
+def test_rows_after_as_of_are_excluded(golden):
+    early = at(0, 8, 50)
+    fresh = recency.fresh_rows(golden, early).collect()
+    assert fresh and all(r.ts_utc <= early for r in fresh)
+    assert all(r.ts_utc >= at(0, 3, 50) for r in fresh)
+    latest = recency.latest_funding(golden, early).collect()
+    assert {(r.exchange, r.symbol_canonical): r.ts_utc for r in latest}[("binance", "BTC")] == at(0, 8, 45)
