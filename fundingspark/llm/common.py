@@ -37,4 +37,10 @@ def labelled(documents: DataFrame, labels: DataFrame, column: str, *keep: str) -
 
 def words_of(text: Column) -> Column:
     """The words of a text, split at ASCII white space; none for null or blank texts."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), f"[{SPACES}]+"), lambda w: w != "")
+    inner = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\v\f\r"))
+    return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, f"[{SPACES}]+"))
+
+
+def constant_array(values: list[float]) -> Column:
+    """Numbers as one array literal, which a plan holds once however many they are."""
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
