@@ -204,3 +204,18 @@ def near_duplicate_groups(
     return prints.join(named, "code").select(
         "doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def first_of_groups(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """One document of each group of near copies, the one with the smallest ``doc_id``.
+
+    All columns are kept.  Of rows that repeat a ``doc_id`` one stays; rows without ``doc_id``
+    cannot be named by a group and all stay.
+    """
+    groups = near_duplicate_groups(documents.where("doc_id is not null"), shingle_words, max_bits)
+    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("copies"))
+    first = materialize(first, "first")
+    once, more = (first.where(c).select("doc_id") for c in ("copies = 1", "copies > 1"))
+    repeated = documents.join(more, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = documents.join(once, "doc_id", "left_semi").unionByName(repeated)
+    return kept.unionByName(documents.where("doc_id is null"))
