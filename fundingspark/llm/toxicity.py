@@ -192,14 +192,13 @@ def toxicity(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
     Each different word counts once, with the highest share of itself and its beginnings, and the
     words count as independent signs of which one is enough.  Null and empty texts have none.
     """
-    sent, ready = spark.sparkContext.broadcast(model), []
+    sent, ready = spark.sparkContext.broadcast(tuple(model)), []
 
     @F.arrow_udf(T.DoubleType())
     def score(texts: pa.Array) -> pa.Array:
+        shares, floor, trigrams = sent.value
         if not ready:
-            trigrams = sent.value.trigrams
             ready.append(lru_cache(1 << 16)(lambda written: restore(written, trigrams)))
-        shares, floor = sent.value.shares, sent.value.floor
         shortest, scores = _STEMS[0], []
         starts = {feature[:shortest].rstrip("*") for feature in shares}
         for value in texts:

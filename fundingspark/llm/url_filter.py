@@ -109,12 +109,12 @@ def judge_urls(
 
 
 def _finder(spark: SparkSession, rules: list[Rule]) -> Callable[..., Column]:
-    sent, ready = spark.sparkContext.broadcast(rules), []
+    sent, ready = spark.sparkContext.broadcast([tuple(r) for r in rules]), []
 
     @F.arrow_udf("struct<host: string, path: string, verdict: string>")
     def find(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         if not ready:
-            ready.append(RuleTrie(sent.value))
+            ready.append(RuleTrie([Rule(*r) for r in sent.value]))
         found = (ready[0].find(h, p) for h, p in zip(hosts.to_pylist(), paths.to_pylist(), strict=True))
         return pa.array([r and r._asdict() for r in found], pa.struct([(x, pa.string()) for x in Rule._fields]))
 
