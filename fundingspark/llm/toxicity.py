@@ -90,17 +90,18 @@ def _plain_and_disguised(text: str) -> tuple[set[str], set[str]]:
     runs = _RUN.search(text) is not None
     for token in set(text.split()):
         word = token.strip(_EDGES)
-        if not word.isalpha():
+        if word.isalpha():
+            plain.add(word)
+        else:
             parts = _WORDS.findall(word)
             plain.update(parts)
             word = word.rstrip("!$|+@(")
-            if len(word) > _LONGEST or not parts or word.isalpha():
+            if not word.isalpha():
+                if parts and len(word) <= _LONGEST:
+                    disguised.add(word)
                 continue
+        if runs and _RUN.search(word):
             disguised.add(word)
-        else:
-            plain.add(word)
-            if runs and _RUN.search(word):
-                disguised.add(word)
     return plain, disguised
 
 
