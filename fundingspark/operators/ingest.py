@@ -42,6 +42,9 @@ RATE_FIELDS = [
 PAYLOAD_COLUMNS = ["tick_id", "exchange", "ts_ms", "mode"]
 
 
+MAX_EPOCH_MS = (2**63 - 1) // 1000
+
+
 def distinct_payloads(feed_ticks: DataFrame) -> DataFrame:
     """One row per tick_id; repeated deliveries are identical copies."""
     return feed_ticks.dropDuplicates(["tick_id"])
@@ -252,9 +255,9 @@ def check_records(routed: DataFrame, keep_absent: bool = False) -> DataFrame:
             for c in DECIMAL_LEAVES
         ],
         *[
-            F.when(F.col(f"_t_{c}").rlike(INTEGER_PATTERN), F.col(f"_t_{c}").try_cast("bigint")).alias(
-                _parsed(c)
-            )
+            _within_timestamps(
+                F.when(F.col(f"_t_{c}").rlike(INTEGER_PATTERN), F.col(f"_t_{c}").try_cast("bigint"))
+            ).alias(_parsed(c))
             for c in EPOCH_MS_LEAVES
         ],
     )
@@ -274,6 +277,11 @@ def check_records(routed: DataFrame, keep_absent: bool = False) -> DataFrame:
     return with_resolved_interval(finite.withColumn("reason", reason), "info")
 
 
+def _within_timestamps(epoch_ms: Column) -> Column:
+    """Milliseconds that a microsecond timestamp can hold, else null."""
+    return F.when(epoch_ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), epoch_ms)
+
+
 def quarantine(checked: DataFrame) -> DataFrame:
     """The rejected records with their reason and the raw entry as JSON."""
     raw_fields = ["feed_key"] + RATE_FIELDS + ["quoteVolume", "openInterestValue", "openInterestAmount"]

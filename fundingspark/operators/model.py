@@ -80,7 +80,7 @@ def anomaly_persistence_predictions(
     """Held-out runs with the predicted probability that each persists.
 
     Runs starting before the ``train_fraction`` quantile of start times train
-    the model; the later runs are scored.  Columns: exchange,
+    the model; the later runs are scored.  A history without runs to train on gives no rows.  Columns: exchange,
     symbol_canonical, start_ts, p_persist, predicted, persisted.
     """
     checkpoint_root(funding.sparkSession)
@@ -90,6 +90,14 @@ def anomaly_persistence_predictions(
     cut = F.lit(cutoff[0] if cutoff else 0.0)
     is_train = F.unix_micros("start_ts").cast("double") < cut
     train, test = starts.filter(is_train), starts.filter(~is_train)
+    if train.isEmpty():
+        return starts.limit(0).select(
+            *SERIES,
+            "start_ts",
+            F.lit(None).cast("double").alias("p_persist"),
+            F.lit(None).cast("boolean").alias("predicted"),
+            (F.col("persisted") == 1.0).alias("persisted"),
+        )
     model = persistence_model().fit(train)
     scored = model.transform(test)
     p = vector_to_array("probability")[1]

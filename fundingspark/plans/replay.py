@@ -36,26 +36,20 @@ ranked AS (
     FROM fresh)"""
 
 ANOMALY_BACKTEST_SQL = f"""WITH {_GRID_FRESH},
-q AS (SELECT t, exchange, symbol_canonical FROM ranked WHERE rn <= 3
-      GROUP BY ALL HAVING count(*) = 3 AND min(abs(apy_norm)) >= 0.5
-         AND min(coalesce(volume_24h_usd, 0)) >= 2000000)
-SELECT timezone('UTC', make_timestamp(r.t)) AS as_of, r.exchange, r.symbol_canonical, r.ts_utc, r.apy_norm
-FROM ranked r SEMI JOIN q USING (t, exchange, symbol_canonical) WHERE r.rn = 1"""
+extreme AS (SELECT t, exchange, symbol_canonical, count_if(
+    rn <= 3 AND volume_24h_usd >= 2000000 AND (apy_norm >= 0.5 OR apy_norm <= -0.5)) AS hits FROM ranked GROUP BY ALL)
+SELECT timezone('UTC', make_timestamp(t)) AS as_of, exchange, symbol_canonical, ts_utc, apy_norm
+FROM ranked JOIN extreme USING (t, exchange, symbol_canonical) WHERE rn = 1 AND hits = 3"""
 
 BREAKEVEN_HISTORY_SQL = f"""WITH {_GRID_FRESH},
 latest AS (SELECT * FROM ranked WHERE rn = 1 AND NOT (CAST(apy_norm AS VARCHAR) IN ('nan', '-nan'))),
-ext AS (SELECT t, symbol_canonical, count(*) AS venue_count,
-               arg_min(exchange, (-apy_norm, exchange)) AS venue_max,
-               arg_min(exchange, (apy_norm, exchange)) AS venue_min
-        FROM latest GROUP BY ALL),
-pairs AS (
-    SELECT e.t, e.symbol_canonical, e.venue_max AS short_venue, e.venue_min AS long_venue,
-           (s.funding_rate / s.funding_interval_h - l.funding_rate / l.funding_interval_h)
-               * least(s.funding_interval_h, l.funding_interval_h) AS epoch_yield
-    FROM ext e
-    JOIN latest s ON s.t = e.t AND s.symbol_canonical = e.symbol_canonical AND s.exchange = e.venue_max
-    JOIN latest l ON l.t = e.t AND l.symbol_canonical = e.symbol_canonical AND l.exchange = e.venue_min
-    WHERE e.venue_count >= 2)
+legs AS (
+    SELECT t, symbol_canonical,
+           arg_min({{'venue': exchange, 'rate': funding_rate, 'h': funding_interval_h}}, (-apy_norm, exchange)) AS hi,
+           arg_min({{'venue': exchange, 'rate': funding_rate, 'h': funding_interval_h}}, (apy_norm, exchange)) AS lo
+    FROM latest GROUP BY ALL HAVING count(*) > 1),
+pairs AS (SELECT t, symbol_canonical, hi.venue AS short_venue, lo.venue AS long_venue,
+                 (hi.rate / hi.h - lo.rate / lo.h) * least(hi.h, lo.h) AS epoch_yield FROM legs)
 SELECT timezone('UTC', make_timestamp(t)) AS as_of, symbol_canonical, short_venue, long_venue, epoch_yield,
        (CAST(0.002 AS DOUBLE) + CAST(0.0005 AS DOUBLE)) / epoch_yield AS breakeven_epochs
 FROM pairs WHERE epoch_yield > 0"""

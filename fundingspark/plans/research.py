@@ -41,7 +41,7 @@ SELECT bucket_start, symbol_canonical, count(*) AS venue_count,
 FROM l GROUP BY ALL HAVING count(*) >= 2"""
 
 LEAD_LAG_CORRELATION_SQL = f"""WITH {OBSERVATIONS_CTE},
-x AS (SELECT symbol_canonical, exchange, epoch_us(ts_utc) // 300000000 AS t, avg(apy_norm) AS x
+x AS (SELECT symbol_canonical, exchange, epoch_us(ts_utc) // 300000000 AS t, CASE WHEN min(apy_norm) = max(apy_norm) THEN min(apy_norm) ELSE avg(apy_norm) END AS x
       FROM obs WHERE NOT {NAN.format('apy_norm')} GROUP BY ALL),
 v AS (SELECT DISTINCT symbol_canonical, exchange FROM funding),
 pairs AS (SELECT a.symbol_canonical, a.exchange AS venue_a, b.exchange AS venue_b, r.k
@@ -53,10 +53,11 @@ j AS (SELECT p.symbol_canonical, p.venue_a, p.venue_b, p.k, xa.x AS xa, xb.x AS
       JOIN x xb ON xb.symbol_canonical = p.symbol_canonical AND xb.exchange = p.venue_b
                 AND xb.t = xa.t + p.k),
 st AS (SELECT symbol_canonical, venue_a, venue_b, k, count(*) AS n, covar_pop(xa, xb) AS c,
-              stddev_pop(xa) AS sa, stddev_pop(xb) AS sb FROM j GROUP BY ALL)
+              stddev_pop(xa) AS sa, stddev_pop(xb) AS sb,
+              min(xa) < max(xa) AND min(xb) < max(xb) AS moves FROM j GROUP BY ALL)
 SELECT p.symbol_canonical, p.venue_a, p.venue_b, CAST(p.k AS INTEGER) AS lag_buckets,
        CAST(coalesce(st.n, 0) AS BIGINT) AS n_pairs,
-       CASE WHEN st.n >= 3 AND st.sa > 0 AND st.sb > 0 THEN st.c / (st.sa * st.sb) END AS corr
+       CASE WHEN st.n >= 3 AND st.moves THEN st.c / (st.sa * st.sb) END AS corr
 FROM pairs p LEFT JOIN st USING (symbol_canonical, venue_a, venue_b, k)"""
 
 POST_PAYOUT_REVERSION_SQL = f"""WITH {OBSERVATIONS_CTE},

@@ -19,7 +19,6 @@ import math
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from fundingspark.functions.columns import utc_date, utc_partition_values
 from fundingspark.schema import CANONICAL_COLUMNS, HISTORY_SCHEMA, PARTITION_COLUMNS
 
 VERSIONS_DIR = "_versions"
+FIRST_VERSION = "base"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -47,14 +47,18 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 
 
 def current_data_path(spark: SparkSession, root: str) -> str:
-    """The folder holding the live data of a store: its newest published version."""
+    """The folder holding the live data of a store: its newest published version.
+
+    Rows written before any compaction lie in a version folder too, so readers never look into
+    the store's root, where a rewrite may be under way.
+    """
     root = root.rstrip("/")
     fs, marker_dir = _hadoop_path(spark, f"{root}/{VERSIONS_DIR}")
     if not fs.exists(marker_dir):
-        return root
+        return f"{root}/{FIRST_VERSION}"
     names = sorted(s.getPath().getName() for s in fs.listStatus(marker_dir))
     if not names:
-        return root
+        return f"{root}/{FIRST_VERSION}"
     return f"{root}/{names[-1].split('.', 1)[1]}"
 
 
@@ -101,20 +105,31 @@ def partitioned_append(spark: SparkSession, rows: DataFrame, root: str) -> DataF
     the counts are computed from it, not from the store, so they describe
     this append only.  An empty input writes no files.
     """
-    write_days(rows.select(*CANONICAL_COLUMNS), current_data_path(spark, root))
+    append_days(spark, rows.select(*CANONICAL_COLUMNS), root)
     return day_counts(rows)
 
 
+def append_days(spark: SparkSession, rows: DataFrame, root: str) -> None:
+    """Append rows to the live data, again if a compaction replaced it meanwhile.
+
+    Such a second write can leave exact copies, which the next compaction drops, but no row is
+    lost.  ``rows`` must be deterministic.
+    """
+    written = None
+    while (live := current_data_path(spark, root)) != written:
+        write_days(rows, live)
+        written = live
+
+
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """The stored history with a fixed schema, including int year, month, day.
 
     A missing or empty store gives zero rows with the same schema.
     """
     path = current_data_path(spark, root)
-    try:
-        return spark.read.schema(HISTORY_SCHEMA).option("basePath", path).parquet(path)
-    except AnalysisException:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], HISTORY_SCHEMA)
+    return spark.read.schema(HISTORY_SCHEMA).option("basePath", path).parquet(path)
 
 
 def compact_history(
@@ -126,12 +141,15 @@ def compact_history(
     are range-partitioned by day, series and time, so each task writes one
     contiguous slice of one day; the task count follows the stored size, so
     a large day is still split over several tasks.  The new version is
-    published only after the write commits.  Returns the new data folder.
+    published only after the write commits.  Files that others appended to the old version during
+    the rewrite are then copied over, so the store may stay in use.  Returns the new data folder.
     """
     root = root.rstrip("/")
     source = current_data_path(spark, root)
     n_parts = max(1, math.ceil(stored_bytes(spark, source) / target_file_bytes))
-    rows = read_history(spark, root).select(*CANONICAL_COLUMNS).distinct()
+    stored = read_history(spark, root)
+    moved = set(stored.inputFiles())
+    rows = stored.select(*CANONICAL_COLUMNS).distinct()
     version_dir = f"v-{uuid.uuid4().hex[:16]}"
     target = f"{root}/{version_dir}"
     (
@@ -144,4 +162,14 @@ def compact_history(
         .parquet(target)
     )
     publish_version(spark, root, version_dir)
+    while late := _data_files(spark, source) - moved:
+        files = spark.read.schema(HISTORY_SCHEMA).option("basePath", source).parquet(*sorted(late))
+        write_days(files.select(*CANONICAL_COLUMNS), target)
+        moved |= late
     return target
+
+
+def _data_files(spark: SparkSession, path: str) -> set[str]:
+    if not path_exists(spark, path):
+        return set()
+    return set(spark.read.schema(HISTORY_SCHEMA).option("basePath", path).parquet(path).inputFiles())

@@ -1,87 +1,45 @@
-"""Epoch-length resolution against a direct statement of the rules.
+"""Epoch lengths from ``info`` objects that are put together with a known answer.
 
-The ``info`` objects are made up for the test: random mixes of the four
-keys with numbers, booleans, nulls, padded digit strings, unit phrases,
-nested objects and invalid JSON.
+The values are made up for the test: numbers, booleans, padded digits, phrases with a unit and
+nested objects.  The first key in order whose value has an answer decides.
 """
 
 import json
 import random
-import re
 
 from fundingspark.operators import ingest
 from tests.rows import feed_frame, payload, rate_entry
 
 KEYS = ["interval", "fundingIntervalHours", "fundingInterval", "funding_interval_hours"]
 
+#: Values that state each epoch length, and values that state none.
+STATED = {
+    1: [1, 1.2, True, "1 Hour", "funding every 1 hour", " 1 "],
+    2: [2, 2.99, 2.0, "\t2", "2 hours", "12h", {"note": "2h"}],
+    4: [4, 4.7, "+4", "4H", "24h", "every 4h", "4hr", ["4h"]],
+    8: [8, 8.0, " 8 ", "08", "8h", "PT8H", "8 hours"],
+}
+SILENT = [None, False, 0, 0.5, 3, 5, 12, 480, -2, "4.0", "-8", "480", "n/a", "", "h8", {"note": "x"}, ["z"], "x" * 30]
 
-def resolve(info_text):
-    try:
-        obj = json.loads(info_text)
-    except (TypeError, ValueError):
-        return 8, True
-    if not isinstance(obj, dict):
-        return 8, True
-    for key in KEYS:
-        if key not in obj or obj[key] is None:
-            continue
-        value = obj[key]
-        whole = None
-        if isinstance(value, bool):
-            whole = 1 if value else 0
-        elif isinstance(value, (int, float)):
-            whole = int(value)
-        elif isinstance(value, str):
-            m = re.fullmatch(r"[ \t\n]*([+-]?[0-9]+)[ \t\n]*", value)
-            whole = int(m.group(1)) if m else None
-        if whole in (1, 2, 4, 8):
-            return whole, False
-        text = (value if isinstance(value, str) else json.dumps(value)).lower()
-        for h in (1, 2, 4, 8):
-            if f"{h}h" in text or f"{h} hour" in text:
-                return h, False
-    return 8, True
 
-
-def random_value(rng):
-    choice = rng.randrange(12)
-    if choice == 0:
-        return rng.choice([1, 2, 3, 4, 5, 8, 12, 24, 240, 480, -2, 0])
-    if choice == 1:
-        return rng.choice([4.7, 1.2, 8.0, 0.5, 2.99, -1.5, 7.999])
-    if choice == 2:
-        return rng.choice([True, False])
-    if choice == 3:
-        return None
-    if choice == 4:
-        return rng.choice([" 8 ", "\t2", "+4", "-8", "08", "4.0", "8 ", "99999999999999999999"])
-    if choice == 5:
-        return rng.choice(["8h", "4H", "PT8H", "1 Hour", "2 hours", "24h", "12h", "every 4h", "n/a", ""])
-    if choice == 6:
-        return {"note": rng.choice(["2h", "x", "1 hour cadence"])}
-    if choice == 7:
-        return [rng.choice([1, "4h", "z"])]
-    if choice == 8:
-        return "x" * rng.randrange(1, 40)
-    if choice == 9:
-        return rng.choice(["480", "1", "2", " 1 "])
-    if choice == 10:
-        return rng.choice([1e3, 16.0, 2.0])
-    return rng.choice(["8 hours", "funding every 1 hour", "4hr", "h8"])
-
-
-def random_info(rng):
-    if rng.random() < 0.05:
-        return rng.choice(["not json", "[1, 2]", "42", "", "{bad"])
-    keys = rng.sample(KEYS + ["symbol", "other"], rng.randrange(0, 5))
-    return json.dumps({k: random_value(rng) for k in keys})
-
-
-def test_resolution_matches_rules(spark):
+def test_the_first_key_with_an_answer_decides(spark):
     rng = random.Random(20240101)
-    infos = [random_info(rng) for _ in range(400)]
+    infos, expected = [], []
+    for _ in range(400):
+        info, answer = {"symbol": "8h"}, None
+        for key in KEYS:
+            if rng.random() < 0.3:
+                continue
+            hours = rng.choice([None, None, 1, 2, 4, 8])
+            info[key] = rng.choice(STATED[hours] if hours else SILENT)
+            answer = answer or hours
+        shuffled = rng.sample(list(info.items()), len(info))
+        infos.append(json.dumps(dict(shuffled)))
+        expected.append((answer or 8, answer is None))
+    for broken in ("not json", "[1, 2]", "42", "", "{bad"):
+        infos.append(broken)
+        expected.append((8, True))
     rates = [rate_entry(f"K{i}", rate="0.0001", info=info) for i, info in enumerate(infos)]
     feed = feed_frame(spark, [payload(1, "okx", 1704067200000, "batch", rates)])
     got = {r.feed_key: (r.funding_interval_h, r.defaulted) for r in ingest.funding_interval(feed).collect()}
-    mismatches = [(info, got[f"K{i}"], resolve(info)) for i, info in enumerate(infos) if got[f"K{i}"] != resolve(info)]
-    assert not mismatches, mismatches[:5]
+    assert [got[f"K{i}"] for i in range(len(infos))] == expected

@@ -36,7 +36,7 @@ def test_midnight_split_and_round_trip(spark, scratch):
     )
     counts = history.partitioned_append(spark, rows, scratch).collect()
     assert sorted((r.year, r.month, r.day, r.rows) for r in counts) == [(2024, 1, 1, 1), (2024, 1, 2, 1)]
-    assert sorted(os.listdir(f"{scratch}/year=2024/month=01")) == ["day=01", "day=02"]
+    assert sorted(os.listdir(f"{history.current_data_path(spark, scratch)}/year=2024/month=01")) == ["day=01", "day=02"]
     back = history.read_history(spark, scratch)
     assert [f.name for f in back.schema.fields][-3:] == ["year", "month", "day"]
     assert bag(back.select(*CANONICAL_COLUMNS)) == bag(rows)
@@ -46,7 +46,8 @@ def test_midnight_split_and_round_trip(spark, scratch):
 def test_empty_append_writes_nothing_and_missing_store_is_empty(spark, scratch):
     empty = funding_frame(spark, [])
     assert history.partitioned_append(spark, empty, f"{scratch}/h").count() == 0
-    written = os.listdir(f"{scratch}/h") if os.path.exists(f"{scratch}/h") else []
+    folder = history.current_data_path(spark, f"{scratch}/h")
+    written = os.listdir(folder) if os.path.exists(folder) else []
     assert not any(n.startswith("year=") for n in written)
     missing = history.read_history(spark, f"{scratch}/nothing-here")
     assert missing.count() == 0 and len(missing.columns) == 15
@@ -230,6 +231,43 @@ def test_breakeven_alerts_append_to_the_alerts_table(spark, scratch, sf001):
     assert {"title", "message", "priority", "raised_at"} <= set(table.columns)
 
 
+def test_rows_read_and_appended_during_a_compaction_survive(spark, scratch, sf001, monkeypatch):
+    funding = read_funding(spark, sf001)
+    history.partitioned_append(spark, funding.limit(400), scratch)
+    late = funding.subtract(funding.limit(400)).orderBy("ts_utc", "exchange", "symbol_canonical").limit(30).persist()
+    publish = history.publish_version
+    seen = []
+
+    def meanwhile(*args):
+        seen.append(history.read_history(spark, scratch).count())
+        history.partitioned_append(spark, late, scratch)
+        publish(*args)
+
+    monkeypatch.setattr(history, "publish_version", meanwhile)
+    history.compact_history(spark, scratch)
+    assert seen == [400]
+    stored = history.read_history(spark, scratch).select(*CANONICAL_COLUMNS)
+    assert bag(stored) == bag(funding.limit(400).distinct().union(late))
+
+
+def test_an_append_that_a_compaction_overtakes_is_repeated(spark, scratch, sf001, monkeypatch):
+    funding = read_funding(spark, sf001)
+    history.partitioned_append(spark, funding.limit(200), scratch)
+    late = funding.subtract(funding.limit(200)).orderBy("ts_utc", "exchange", "symbol_canonical").limit(20).persist()
+    write, folders = history.write_days, []
+
+    def slow(rows, path, mode="append"):
+        if not folders:
+            folders.append(path)
+            history.compact_history(spark, scratch)
+        write(rows, path, mode)
+
+    monkeypatch.setattr(history, "write_days", slow)
+    history.append_days(spark, late, scratch)
+    stored = history.read_history(spark, scratch).select(*CANONICAL_COLUMNS)
+    assert bag(stored) == bag(funding.limit(200).distinct().union(late))
+
+
 def test_readers_see_a_store_before_or_after_compaction(spark, scratch, sf001):
     funding = read_funding(spark, sf001)
     history.partitioned_append(spark, funding, scratch)
