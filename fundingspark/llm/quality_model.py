@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundingspark.llm.characters import ALPHABET, gram_counts, grams_of
-from fundingspark.llm.common import labelled
+from fundingspark.llm.common import broadcast_if_small, labelled
 from fundingspark.session import materialize
 
 ORDER = 4
@@ -101,7 +101,7 @@ def judge_perplexity(
     overall = known.agg(limit).first()[0]
     by_language = by_language.where("lang is not null").select("lang", "threshold")
     return (
-        measured.join(by_language, "lang", "left")
+        measured.join(broadcast_if_small(by_language, 64), "lang", "left")
         .withColumn("threshold", F.coalesce("threshold", F.lit(overall).cast("double")))
         .select(
             "doc_id", "lang", "perplexity", "threshold",
