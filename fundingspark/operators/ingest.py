@@ -45,9 +45,12 @@ PAYLOAD_COLUMNS = ["tick_id", "exchange", "ts_ms", "mode"]
 MAX_EPOCH_MS = (2**63 - 1) // 1000
 
 
-def distinct_payloads(feed_ticks: DataFrame) -> DataFrame:
-    """One row per tick_id; repeated deliveries are identical copies."""
-    return feed_ticks.dropDuplicates(["tick_id"])
+def _once(entries: DataFrame) -> DataFrame:
+    """Drop what repeated deliveries of a payload, which are identical copies, add to its entries.
+
+    Copies go after flattening and narrowing, so no shuffle moves whole payloads.
+    """
+    return entries.distinct().drop("entry_pos")
 
 
 def _first_match(entries: str, key: Column, field: str) -> Column:
@@ -173,29 +176,29 @@ def route(entries: DataFrame, markets: DataFrame) -> DataFrame:
 
 def route_rates(feed_ticks: DataFrame, markets: DataFrame) -> DataFrame:
     """Routed funding records of distinct payloads."""
-    routed = route(payload_entries(distinct_payloads(feed_ticks)), markets)
-    return routed.select(*PAYLOAD_COLUMNS, "feed_key", "symbol", "fundingRate")
+    routed = route(payload_entries(feed_ticks), markets)
+    return _once(routed.select(*PAYLOAD_COLUMNS, "feed_key", "symbol", "fundingRate", "entry_pos"))
 
 
 def funding_interval(feed_ticks: DataFrame) -> DataFrame:
     """Each record's epoch length and whether it fell back to the default."""
-    e = with_resolved_interval(payload_entries(distinct_payloads(feed_ticks)), "info")
-    return e.select(
+    e = with_resolved_interval(payload_entries(feed_ticks), "info")
+    return _once(e.select(
         "tick_id",
         "exchange",
         "feed_key",
         "info",
         hours_or_default("_resolved_h").alias("funding_interval_h"),
         F.col("_resolved_h").isNull().alias("defaulted"),
-    )
+        "entry_pos",
+    ))
 
 
 def interval_fallback_audit(feed_ticks: DataFrame) -> DataFrame:
     """Records whose epoch length defaulted, with raw info, to fix parsers."""
-    e = with_resolved_interval(payload_entries(distinct_payloads(feed_ticks)), "info")
-    return e.filter(F.col("_resolved_h").isNull()).select(
-        "tick_id", "exchange", "feed_key", "symbol", "info"
-    )
+    e = with_resolved_interval(payload_entries(feed_ticks), "info")
+    defaulted = e.filter(F.col("_resolved_h").isNull())
+    return _once(defaulted.select("tick_id", "exchange", "feed_key", "symbol", "info", "entry_pos"))
 
 
 # Numeric leaves checked for quarantine, with the parser each one needs.
@@ -285,14 +288,15 @@ def _within_timestamps(epoch_ms: Column) -> Column:
 def quarantine(checked: DataFrame) -> DataFrame:
     """The rejected records with their reason and the raw entry as JSON."""
     raw_fields = ["feed_key"] + RATE_FIELDS + ["quoteVolume", "openInterestValue", "openInterestAmount"]
-    return checked.filter(F.col("reason").isNotNull()).select(
+    return _once(checked.filter(F.col("reason").isNotNull()).select(
         "tick_id",
         "exchange",
         "ts_ms",
         F.col("feed_key").alias("key"),
         "reason",
         F.to_json(F.struct(*[F.col(c) for c in raw_fields])).alias("raw"),
-    )
+        "entry_pos",
+    ))
 
 
 def valid_rates(entries: DataFrame) -> DataFrame:
@@ -335,22 +339,26 @@ def canonicalize(checked: DataFrame) -> DataFrame:
 
 def venue_snapshot(feed_ticks: DataFrame, markets: DataFrame) -> DataFrame:
     """One canonical row per routed, valid funding record of each distinct payload."""
-    rows = canonicalize(checked_records(distinct_payloads(feed_ticks), markets))
-    return rows.select("tick_id", "feed_key", *CANONICAL_COLUMNS)
+    return _once(canonicalize(checked_records(feed_ticks, markets))).select(
+        "tick_id", "feed_key", *CANONICAL_COLUMNS
+    )
 
 
 def quarantine_payloads(feed_ticks: DataFrame, markets: DataFrame) -> DataFrame:
-    return quarantine(checked_records(distinct_payloads(feed_ticks), markets))
+    return quarantine(checked_records(feed_ticks, markets))
 
 
 def newest_payloads(feed_ticks: DataFrame) -> DataFrame:
-    """Each venue's newest payload by ts_ms; equal times go to the smaller tick_id."""
+    """Each venue's newest payload by ts_ms; equal times go to the smaller tick_id.
+
+    The chosen ids are at most one per venue, so they are broadcast and payloads stay in place.
+    """
     ticks = feed_ticks.select("tick_id", "exchange", "ts_ms").distinct()
     best = ticks.groupBy("exchange").agg(
         F.max(F.struct(F.col("ts_ms"), (-F.col("tick_id")).alias("neg_id"))).alias("b")
     )
     chosen = best.select((-F.col("b.neg_id")).alias("tick_id"))
-    return feed_ticks.join(chosen, "tick_id", "left_semi")
+    return feed_ticks.join(F.broadcast(chosen), "tick_id", "left_semi")
 
 
 def snapshot_all(feed_ticks: DataFrame, markets: DataFrame) -> DataFrame:
@@ -360,14 +368,13 @@ def snapshot_all(feed_ticks: DataFrame, markets: DataFrame) -> DataFrame:
 
 def ingest_counts(feed_ticks: DataFrame, markets: DataFrame) -> DataFrame:
     """Per distinct payload: rows produced, records quarantined, per-symbol coverage."""
-    payloads = distinct_payloads(feed_ticks)
-    return counts_from_checked(payloads, checked_records(payloads, markets), markets)
+    return counts_from_checked(feed_ticks, checked_records(feed_ticks, markets), markets)
 
 
 def counts_from_checked(payloads: DataFrame, checked: DataFrame, markets: DataFrame) -> DataFrame:
     """Per payload counts from already checked records (see ``checked_records``)."""
     routed_ps = route(payload_entries(payloads).filter(F.col("mode") == "per_symbol"), markets)
-    return payload_counts(payloads.select(*PAYLOAD_COLUMNS), routed_ps, checked, markets)
+    return payload_counts(payload_ticks(payloads), routed_ps, checked, markets)
 
 
 def payload_counts(
@@ -378,7 +385,8 @@ def payload_counts(
     ``ticks`` lists the distinct payloads (tick_id, exchange, ts_ms, mode);
     ``routed`` their routed entries; ``checked`` the checked records.
     """
-    per_tick = checked.groupBy("tick_id").agg(
+    records = checked.select("tick_id", "entry_pos", "_present", "reason").distinct()
+    per_tick = records.groupBy("tick_id").agg(
         F.count_if(F.col("_present") & F.col("reason").isNull()).alias("rows_produced"),
         F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
     )

@@ -69,14 +69,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str):
+def materialize(df, name: str, folder: str | None = None):
     """Write ``df`` as a Parquet table under the shared folder and read it back.
 
     Cuts the lineage of an intermediate that several later steps read, so it
     is computed once; the table lives in the cluster's checkpoint folder and
-    so survives the loss of an executor.
+    so survives the loss of an executor.  A caller that removes its intermediates
+    gives a new ``folder`` of its own to hold them.
     """
     spark = df.sparkSession
-    path = new_work_dir(spark, name)
+    path = f"{folder}/{name}" if folder else new_work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -40,6 +40,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    fs, p = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Total bytes under a folder, from file-system metadata only."""
     fs, p = _hadoop_path(spark, path)
