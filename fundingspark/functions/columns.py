@@ -160,3 +160,9 @@ def utc_partition_values(ts: str | Column = "ts_utc") -> list[Column]:
         F.lpad(F.month(d).cast("string"), 2, "0").alias("month"),
         F.lpad(F.dayofmonth(d).cast("string"), 2, "0").alias("day"),
     ]
+
+
+def basis_bps(mark: str | Column, index: str | Column) -> Column:
+    """Distance of the mark price from the index in basis points; null unless both are usable."""
+    known = [(p > 0) & (p < F.lit(float("inf"))) for p in (col(mark), col(index))]
+    return F.when(known[0] & known[1], (col(mark) - col(index)) / col(index) * F.lit(10000.0))

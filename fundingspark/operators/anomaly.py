@@ -10,16 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundingspark.functions.columns import preferred_row_key, volume_or_zero
+from fundingspark.functions.columns import basis_bps, preferred_row_key, volume_or_zero
 from fundingspark.operators.recency import (
     SERIES,
     AsOf,
     fresh_rows,
     rank_within_series,
+    recent_observations,
 )
 from fundingspark.schema import (
     CANONICAL_COLUMNS,
     DEFAULT_ABS_APY,
+    DEFAULT_BASIS_BPS,
     DEFAULT_MAX_AGE_MIN,
     DEFAULT_MIN_VOL,
     DEFAULT_PERSIST_N,
@@ -106,3 +108,33 @@ def anomaly_candidates(
     return qualified_latest(funding, as_of, max_age_min, abs_apy, min_vol, persist_n).orderBy(
         F.abs("apy_norm").desc()
     )
+
+
+def basis_anomalies(
+    funding: DataFrame,
+    as_of: AsOf = None,
+    max_age_min: int = DEFAULT_MAX_AGE_MIN,
+    min_basis_bps: float = DEFAULT_BASIS_BPS,
+    min_vol: float = DEFAULT_MIN_VOL,
+    persist_n: int = DEFAULT_PERSIST_N,
+) -> DataFrame:
+    """Liquid series whose mark price stayed away from the index, widest basis first.
+
+    The newest persist_n fresh rows must all have a known basis of at least
+    min_basis_bps either way and enough volume.  The basis is unknown when a
+    price is missing, not finite or not above zero.
+    """
+    recent = recent_observations(funding, as_of, max_age_min, persist_n).withColumn(
+        "basis_bps", basis_bps("mark_price", "index_price")
+    )
+    volume = F.nanvl(volume_or_zero(), F.lit(0.0))
+    wide = (F.abs("basis_bps") >= F.lit(float(min_basis_bps))) & (volume >= F.lit(float(min_vol)))
+    shown = F.struct("ts_utc", "mark_price", "index_price", "basis_bps", "apy_norm")
+    series = recent.groupBy(*SERIES).agg(
+        F.count_if(wide).alias("_wide"), F.min_by(shown, "rn").alias("_newest")
+    )
+    return (
+        series.filter(F.col("_wide") == F.lit(int(persist_n)))
+        .select(*SERIES, "_newest.*")
+        .orderBy(F.abs("basis_bps").desc())
+    )

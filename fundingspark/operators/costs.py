@@ -12,7 +12,7 @@ from fundingspark.schema import (
 )
 
 
-def _with_leg_fees(pairs: DataFrame, fees: DataFrame, default_fee: float) -> DataFrame:
+def with_leg_fees(pairs: DataFrame, fees: DataFrame, default_fee: float) -> DataFrame:
     """Attach each leg's venue taker fee; venues missing from the table pay the default.
 
     ``fees`` is the venue configuration: one row per configured venue,
@@ -46,7 +46,7 @@ def round_trip_cost(
         F.col("venue_min").alias("long_venue"),
     )
     basis = F.lit(float(basis_bps)) / F.lit(10000.0)
-    return _with_leg_fees(pairs, fees, default_fee).select(
+    return with_leg_fees(pairs, fees, default_fee).select(
         "symbol_canonical",
         "short_venue",
         "long_venue",
@@ -68,7 +68,7 @@ def breakeven_with_venue_fees(
     pairs = legs.filter(F.col("epoch_yield") > 0)
     basis = F.lit(float(basis_bps)) / F.lit(10000.0)
     return (
-        _with_leg_fees(pairs, fees, default_fee)
+        with_leg_fees(pairs, fees, default_fee)
         .select(
             "symbol_canonical",
             "short_venue",

@@ -420,7 +420,7 @@ def payload_ticks(feed_ticks: DataFrame) -> DataFrame:
     return feed_ticks.select(*PAYLOAD_COLUMNS).dropDuplicates(["tick_id"])
 
 
-def _latency_s() -> Column:
+def latency_s() -> Column:
     return (F.unix_micros("landed_at") - F.col("ts_ms") * F.lit(1000)).cast("double") / F.lit(1e6)
 
 
@@ -434,7 +434,7 @@ def payload_latency(feed_ticks: DataFrame) -> DataFrame:
         .groupBy("tick_id")
         .agg(
             F.first("exchange").alias("exchange"),
-            F.min(_latency_s()).alias("latency_s"),
+            F.min(latency_s()).alias("latency_s"),
             F.count(F.lit(1)).alias("deliveries"),
         )
     )

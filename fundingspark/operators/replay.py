@@ -97,20 +97,31 @@ def breakeven_history(
     basis_cost: float = DEFAULT_BASIS_COST,
 ) -> DataFrame:
     """The breakeven ranking at every evaluation time."""
+    return pairs_by_evaluation_time(
+        funding, step_minutes, max_age_min, taker_fee_total, basis_cost
+    ).drop("binding_interval_h")
+
+
+def pairs_by_evaluation_time(
+    funding: DataFrame,
+    step_minutes: int = 60,
+    max_age_min: int = DEFAULT_MAX_AGE_MIN,
+    taker_fee_total: float = DEFAULT_TAKER_FEE_TOTAL,
+    basis_cost: float = DEFAULT_BASIS_COST,
+) -> DataFrame:
+    """All columns of the breakeven ranking at every evaluation time ``as_of``."""
     last = last_evaluation_micros(funding, step_minutes)
     if last is None:
         return funding.sparkSession.createDataFrame(
             [],
             "as_of timestamp, symbol_canonical string, short_venue string, long_venue string, "
-            "epoch_yield double, breakeven_epochs double",
+            "epoch_yield double, binding_interval_h tinyint, breakeven_epochs double",
         )
     rows = rows_by_evaluation_time(funding, step_minutes, max_age_min, last)
     latest = _latest_at(rows)
     group = ["as_of", "symbol_canonical"]
     pairs = pairs_from_extremes(extremes_by_symbol(latest, group), group)
-    return breakeven_from_pairs(pairs, taker_fee_total, basis_cost, group).select(
-        "as_of", "symbol_canonical", "short_venue", "long_venue", "epoch_yield", "breakeven_epochs"
-    )
+    return breakeven_from_pairs(pairs, taker_fee_total, basis_cost, group)
 
 
 def _latest_at(rows: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundingspark.operators import costs, spreads
+from fundingspark.operators import carry, costs, spreads
 from fundingspark.operators.recency import AsOf, history_end
 from fundingspark.operators.venues import venue_fees
 from fundingspark.plans.analysis import _PAIRS
+from fundingspark.plans.replay import RANKED_PAIRS
 from fundingspark.schema import (
     DEFAULT_ALERT_MAX_EPOCHS,
     DEFAULT_BASIS_BPS,
@@ -73,6 +74,14 @@ def breakeven_alerts_job(
     return alerts
 
 
+def pair_carry_pnl_job(
+    spark: SparkSession, data_dir: str, hold_epochs: int = 3, step_minutes: int = 60
+) -> DataFrame:
+    """Realised carry of every pair of the replayed breakeven ranking, at venue fees."""
+    fees = venue_fees(read_venues(spark, data_dir))
+    return carry.pair_carry_pnl(read_funding(spark, data_dir), fees, hold_epochs, step_minutes)
+
+
 # --- Reference SQL (DuckDB dialect), evaluated at the end of the history ---
 
 VENUE_FEES_SQL = """
@@ -106,3 +115,35 @@ c AS (
 SELECT symbol_canonical, short_venue, long_venue, epoch_yield, binding_interval_h, taker_fee_total,
        (taker_fee_total + 5.0::DOUBLE / 10000.0::DOUBLE) / epoch_yield AS breakeven_epochs
 FROM c ORDER BY breakeven_epochs"""
+
+PAIR_CARRY_PNL_SQL = f"""WITH {RANKED_PAIRS},
+opened AS (
+    SELECT make_timestamp(t) AS as_of, p.*, make_timestamp(t + 3 * binding_h * 3600000000) AS hold_end,
+           2 * (coalesce(s.taker_fee, 0.0005) + coalesce(l.taker_fee, 0.0005))::DOUBLE + 0.0005 AS total_cost
+    FROM pairs p LEFT JOIN venues s ON s.exchange = short_venue LEFT JOIN venues l ON l.exchange = long_venue
+    WHERE epoch_yield > 0),
+obs AS (SELECT exchange, symbol_canonical, timezone('UTC', ts_utc) AS ts, max(funding_rate) AS rate
+        FROM funding GROUP BY ALL HAVING NOT isnan(max(funding_rate))),
+payouts AS (SELECT DISTINCT exchange, symbol_canonical, timezone('UTC', next_funding_ts) AS payout
+            FROM funding WHERE next_funding_ts IS NOT NULL),
+paid AS (
+    SELECT p.*, arg_max(rate, ts) AS rate
+    FROM payouts p LEFT JOIN obs o ON o.exchange = p.exchange AND o.symbol_canonical = p.symbol_canonical
+     AND ts >= payout - INTERVAL 10 MINUTE AND ts < payout
+    GROUP BY ALL),
+due AS (
+    SELECT o.as_of, o.symbol_canonical, p.exchange = short_venue AS short, p.rate
+    FROM opened o JOIN paid p ON p.symbol_canonical = o.symbol_canonical
+     AND p.exchange IN (short_venue, long_venue) AND payout > as_of AND payout <= hold_end),
+sums AS (
+    SELECT as_of, symbol_canonical, count(rate) FILTER (short) AS n_short, count(rate) FILTER (NOT short) AS n_long,
+           coalesce(sum(rate) FILTER (short), 0) - coalesce(sum(rate) FILTER (NOT short), 0) AS gross,
+           count(*) - count(rate) AS unpaid
+    FROM due GROUP BY ALL)
+SELECT timezone('UTC', as_of) AS as_of, symbol_canonical, short_venue, long_venue,
+       0.0025::DOUBLE / epoch_yield AS breakeven_epochs, timezone('UTC', hold_end) AS hold_end,
+       coalesce(n_short, 0) AS payouts_short, coalesce(n_long, 0) AS payouts_long,
+       coalesce(gross, 0)::DOUBLE AS gross_carry, total_cost, coalesce(gross, 0) - total_cost AS net_carry,
+       coalesce(unpaid, 0) = 0 AND hold_end <= (SELECT timezone('UTC', max(ts_utc)) + INTERVAL 10 MINUTE FROM funding)
+           AS complete
+FROM opened LEFT JOIN sums USING (as_of, symbol_canonical)"""

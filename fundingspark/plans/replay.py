@@ -41,7 +41,7 @@ extreme AS (SELECT t, exchange, symbol_canonical, count_if(
 SELECT timezone('UTC', make_timestamp(t)) AS as_of, exchange, symbol_canonical, ts_utc, apy_norm
 FROM ranked JOIN extreme USING (t, exchange, symbol_canonical) WHERE rn = 1 AND hits = 3"""
 
-BREAKEVEN_HISTORY_SQL = f"""WITH {_GRID_FRESH},
+RANKED_PAIRS = f"""{_GRID_FRESH},
 latest AS (SELECT * FROM ranked WHERE rn = 1 AND NOT (CAST(apy_norm AS VARCHAR) IN ('nan', '-nan'))),
 legs AS (
     SELECT t, symbol_canonical,
@@ -49,7 +49,10 @@ legs AS (
            arg_min({{'venue': exchange, 'rate': funding_rate, 'h': funding_interval_h}}, (apy_norm, exchange)) AS lo
     FROM latest GROUP BY ALL HAVING count(*) > 1),
 pairs AS (SELECT t, symbol_canonical, hi.venue AS short_venue, lo.venue AS long_venue,
-                 (hi.rate / hi.h - lo.rate / lo.h) * least(hi.h, lo.h) AS epoch_yield FROM legs)
+                 (hi.rate / hi.h - lo.rate / lo.h) * least(hi.h, lo.h) AS epoch_yield,
+                 least(hi.h, lo.h) AS binding_h FROM legs)"""
+
+BREAKEVEN_HISTORY_SQL = f"""WITH {RANKED_PAIRS}
 SELECT timezone('UTC', make_timestamp(t)) AS as_of, symbol_canonical, short_venue, long_venue, epoch_yield,
        (CAST(0.002 AS DOUBLE) + CAST(0.0005 AS DOUBLE)) / epoch_yield AS breakeven_epochs
 FROM pairs WHERE epoch_yield > 0"""

@@ -104,7 +104,20 @@ VENUES_SCHEMA = T.StructType(
     ]
 )
 
+COLLECTOR_POLLS_SCHEMA = T.StructType(
+    [
+        T.StructField("tick_id", T.LongType()),
+        T.StructField("shard_id", T.LongType()),
+        T.StructField("host", T.StringType()),
+        T.StructField("exchange", T.StringType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("entries_sent", T.IntegerType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
+    "collector_polls": COLLECTOR_POLLS_SCHEMA,
     "funding": FUNDING_SCHEMA,
     "feed_ticks": FEED_TICKS_SCHEMA,
     "markets": MARKETS_SCHEMA,

@@ -1,8 +1,9 @@
 """Typed readers for the landed tables of a data folder.
 
 A data folder holds one Parquet data set per table: ``funding`` (observation
-history), ``feed_ticks`` (landed venue payloads), ``markets`` (venue market
-catalogue) and ``venues`` (venue configuration).  Every read supplies the
+history), ``feed_ticks`` (landed venue payloads), ``collector_polls`` (the
+collectors' poll log), ``markets`` (venue market catalogue) and ``venues``
+(venue configuration).  Every read supplies the
 schema, so nothing is inferred and a scan reads only the columns a query uses.
 """
 
@@ -35,3 +36,7 @@ def read_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "venues")
+
+
+def read_collector_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "collector_polls")

@@ -12,7 +12,7 @@ import os
 
 import duckdb
 
-TABLES = ("funding", "feed_ticks", "markets", "venues")
+TABLES = ("funding", "feed_ticks", "markets", "venues", "collector_polls")
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
