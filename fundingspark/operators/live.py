@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundingspark.functions.columns import liquidity_or_zero, round_half_even_tenth_percent
+from fundingspark.functions.columns import (
+    liquidity_or_zero,
+    round_half_even_tenth_percent,
+    utc_date,
+)
 from fundingspark.operators.recency import AsOf, as_of_literal, until
 from fundingspark.schema import (
     CANONICAL_COLUMNS,
@@ -18,6 +22,7 @@ from fundingspark.schema import (
     DEFAULT_LEG_MIN_OI,
     DEFAULT_LEG_MIN_VOLUME,
     DEFAULT_MIN_DELTA_APY,
+    PARTITION_COLUMNS,
 )
 
 SPREAD_COLUMNS = [
@@ -39,15 +44,21 @@ SPREAD_COLUMNS = [
 def live_snapshot(funding: DataFrame, venues: list[str], as_of: AsOf = None) -> DataFrame:
     """For each listed venue, its rows at its greatest ts_utc <= as_of; copies kept.
 
-    The per-venue maxima have at most one row per listed venue, a bound
-    known before the job runs, so they are broadcast to a semi-join and the
-    history is scanned without a shuffle.
+    The newest time of each venue is read first, at most one value per listed
+    venue.  The snapshot then filters on these constants, so that the scan
+    leaves out all other days and row groups.
     """
     rows = until(funding, as_of).filter(F.col("exchange").isin(list(venues)))
-    newest = rows.groupBy("exchange").agg(F.max("ts_utc").alias("ts_utc"))
-    return rows.join(F.broadcast(newest), ["exchange", "ts_utc"], "left_semi").select(
-        *CANONICAL_COLUMNS
-    )
+    newest = rows.groupBy("exchange").agg(F.max(F.unix_micros("ts_utc")).alias("t")).collect()
+    stored_by_day = set(PARTITION_COLUMNS).issubset(funding.columns)
+    wanted = F.lit(False)
+    for venue, micros in newest:
+        time = F.timestamp_micros(F.lit(micros))
+        poll = (F.col("exchange") == venue) & (F.col("ts_utc") == time)
+        if stored_by_day:
+            poll = poll & (F.make_date("year", "month", "day") == utc_date(time))
+        wanted = wanted | poll
+    return rows.filter(wanted).select(*CANONICAL_COLUMNS)
 
 
 def liquid_legs(

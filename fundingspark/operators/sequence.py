@@ -216,6 +216,39 @@ def anomaly_alerts(
     )
 
 
+def anomaly_runs(
+    funding: DataFrame,
+    abs_apy: float = DEFAULT_ABS_APY,
+    min_vol: float = DEFAULT_MIN_VOL,
+    persist_n: int = 3,
+    chunk_minutes: int = DEFAULT_CHUNK_MINUTES,
+    folder: str | None = None,
+) -> DataFrame:
+    """Every run: its start, the observation that ended it, and its alert.
+
+    ``closed_ts`` is null for a run that lasts to the end of its series;
+    ``alert_ts`` and ``apy_norm`` are those of the persist_n-th observation,
+    null for shorter runs.  Observations with their run are written once, to
+    ``folder`` if given.
+    """
+    flagged = flagged_observations(funding, abs_apy, min_vol, chunk_minutes)
+    flagged = materialize(flagged.select(*SERIES, "ts_utc", "apy_norm", "hot", "run_start_ts"), "flagged", folder)
+    steps = with_previous(flagged, ["run_start_ts"], chunk_minutes)
+    closed = F.when(F.col("run_start_ts").isNull(), F.col("ts_utc"))
+    runs = (
+        steps.withColumn("run_start_ts", F.coalesce("run_start_ts", "prev.run_start_ts"))
+        .withColumn("closed_ts", closed)
+        .filter(F.col("run_start_ts").isNotNull())
+    )
+    spans = runs.groupBy(*SERIES, "run_start_ts").agg(F.min("closed_ts").alias("closed_ts"))
+    w = Window.partitionBy(*SERIES, "run_start_ts").orderBy("ts_utc")
+    ranked = runs.filter("hot").withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= int(persist_n))
+    alerts = ranked.filter(F.col("_n") == int(persist_n)).select(
+        *SERIES, "run_start_ts", F.col("ts_utc").alias("alert_ts"), "apy_norm"
+    )
+    return spans.join(alerts, [*SERIES, "run_start_ts"], "left")
+
+
 def interval_changes(funding: DataFrame, chunk_minutes: int = DEFAULT_CHUNK_MINUTES) -> DataFrame:
     """Observations whose epoch length differs from the previous observation's."""
     p = with_previous(chunked_observations(funding, chunk_minutes), ["funding_interval_h"], chunk_minutes)

@@ -15,7 +15,7 @@ from fundingspark.sources import history
 from fundingspark.sources.tables import read_feed_ticks, read_funding, read_markets, read_venues
 from fundingspark.streaming import jobs as streams
 from tests.oracle import norm
-from tests.rows import funding_frame, funding_row
+from tests.rows import at, funding_frame, funding_row
 
 
 def bag(df):
@@ -161,10 +161,9 @@ def test_freshness_spreads_and_alert_streams_equal_batch(spark, scratch, sf001):
     expected_spreads = live.live_spreads(live.live_snapshot(funding, venues))
     assert bag(streams.latest_spreads(spark, f"{scratch}/spreads")) == bag(expected_spreads)
 
-    raised = spark.read.parquet(f"{scratch}/alerts/alerts").drop("batch")
+    raised = streams.raised_alerts(spark, f"{scratch}/alerts")
     final = sequence.anomaly_alerts(funding)
-    assert raised.select(*final.columns).distinct().count() == raised.count()
-    assert final.join(raised, ["exchange", "symbol_canonical", "run_start_ts"], "left_anti").count() == 0
+    assert bag(raised.select(*final.columns)) == bag(final)
 
 
 def test_incremental_alert_state_equals_full_recomputation(spark, scratch, sf001):
@@ -178,12 +177,37 @@ def test_incremental_alert_state_equals_full_recomputation(spark, scratch, sf001
     q.awaitTermination()
     assert len([n for n in os.listdir(f"{scratch}/alerts/runs") if n.startswith("batch=")]) == 5
     runs = streams.current_runs(spark, f"{scratch}/alerts/runs")
-    full = sequence.anomaly_episodes(funding).select("exchange", "symbol_canonical", "start_ts")
-    assert bag(runs.select("exchange", "symbol_canonical", "start_ts")) == bag(full)
-    raised = spark.read.parquet(f"{scratch}/alerts/alerts").drop("batch")
-    keys = ["exchange", "symbol_canonical", "run_start_ts"]
-    assert raised.select(*keys).distinct().count() == raised.count()
-    assert sequence.anomaly_alerts(funding).join(raised, keys, "left_anti").count() == 0
+    keys = ["exchange", "symbol_canonical"]
+    full = sequence.anomaly_episodes(funding).select(*keys, F.col("start_ts").alias("run_start_ts"))
+    assert bag(runs.select(*keys, "run_start_ts")) == bag(full)
+    final = sequence.anomaly_alerts(funding)
+    assert bag(streams.raised_alerts(spark, f"{scratch}/alerts").select(*final.columns)) == bag(final)
+
+
+def test_late_rows_leave_one_alert_per_run(spark, scratch):
+    def hot(minute):
+        return funding_row(at(0, minute), "made-up", "HOT", 0.01, 8, 5e6)
+
+    def calm(minute):
+        return funding_row(at(0, minute), "made-up", "HOT", 0.00001, 8, 5e6)
+
+    batches = [
+        [hot(10), hot(11), hot(12), calm(13)],
+        [hot(9)],  # late: moves the start of the run
+        [hot(20), hot(21), hot(22)],
+        [calm(21)],  # late copy of a time with a lower rate: changes nothing
+        [hot(19), calm(18)],
+    ]
+    landing = f"{scratch}/landing"
+    seen = []
+    for rows in batches:
+        funding_frame(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        streams.start_anomaly_alerts(
+            spark, landing, f"{scratch}/out", f"{scratch}/ck", {"availableNow": True}
+        ).awaitTermination()
+        alerts = streams.raised_alerts(spark, f"{scratch}/out").orderBy("run_start_ts").collect()
+        seen.append([(r.run_start_ts.minute, r.alert_ts.minute) for r in alerts])
+    assert seen == [[(10, 12)], [(9, 11)], [(9, 11), (20, 22)], [(9, 11), (20, 22)], [(9, 11), (19, 21)]]
 
 
 def test_load_writes_quarantine_and_counts_tables(spark, scratch, sf001):
@@ -278,3 +302,13 @@ def test_readers_see_a_store_before_or_after_compaction(spark, scratch, sf001):
     after = history.read_history(spark, scratch)
     assert before.count() == n_before
     assert after.count() == funding.distinct().count()
+
+
+def test_live_snapshot_of_a_store_reads_only_the_newest_days(spark, scratch):
+    days = [funding_row(at(24 * d, 5), venue, "AAA", 0.001, 8) for d in range(3) for venue in ("one", "two")]
+    late = [funding_row(at(72, 5), "two", "AAA", 0.001, 8)]
+    history.partitioned_append(spark, funding_frame(spark, days + late), scratch)
+    snap = live.live_snapshot(history.read_history(spark, scratch), ["one", "two"])
+    assert sorted((r.exchange, r.ts_utc.day) for r in snap.collect()) == [("one", 3), ("two", 4)]
+    plan = snap._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan and "EqualTo(ts_utc" in plan
