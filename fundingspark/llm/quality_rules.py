@@ -16,24 +16,37 @@ _REPEAT_WORDS = 8
 def ngram_log_ratios(documents: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """For each bucket of hashed words, the log of its share in trusted over its share in all text.
 
+    As many buckets of pairs of adjacent words follow, with shares among all pairs, so that word
+    order counts.
+
     All rows of ``documents`` are counted; those whose ``doc_id`` is in ``trusted_ids`` make up the
     trusted corpus.  Counts start at one, so that an unseen bucket is nearly neutral.  The result
-    has one number for each bucket, however large the tables are.
+    has one number for each of these buckets, however large the tables are.
     """
     ids = trusted_ids.where("doc_id is not null").select("doc_id").distinct().withColumn("trusted", F.lit(1))
-    words = (
+    grams = (
         documents.select("doc_id", "text")
         .join(broadcast_if_small(ids, 40), "doc_id", "left")
-        .select("trusted", F.explode(words_of(F.col("text"))).alias("word"))
+        .select("trusted", _word_hashes(words_of(F.col("text"))).alias("words"))
+        .select(
+            "trusted",
+            F.size("words").alias("n_words"),
+            F.posexplode(F.concat("words", _joined_hashes(F.col("words"), 1))).alias("at", "gram"),
+        )
     )
-    bucket = F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int")
-    counts = {r[0]: r[1:] for r in words.groupBy(bucket).agg(F.count("*"), F.count("trusted")).collect()}
-    raw, target = (sum(n[i] for n in counts.values()) for i in (0, 1))
-    if not target:
-        return [0.0] * buckets
-    scale = math.log((raw + buckets) / (target + buckets))
-    seen = (counts.get(b, (0, 0)) for b in range(buckets))
-    return [round(math.log((t + 1) / (r + 1)) + scale, 6) for r, t in seen]
+    bucket = F.pmod("gram", F.lit(buckets)).cast("int") + F.when(F.col("at") < F.col("n_words"), 0).otherwise(buckets)
+    counts = {r[0]: r[1:] for r in grams.groupBy(bucket).agg(F.count("*"), F.count("trusted")).collect()}
+    ratios = []
+    for first in (0, buckets):
+        seen = [counts.get(b, (0, 0)) for b in range(first, first + buckets)]
+        raw, target = (sum(n[i] for n in seen) for i in (0, 1))
+        scale = math.log((raw + buckets) / (target + buckets))
+        ratios += [round(math.log((t + 1) / (r + 1)) + scale, 6) if target else 0.0 for r, t in seen]
+    return ratios
+
+
+def _word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
 def _joined_hashes(hashes: Column, offset: int) -> Column:
@@ -81,7 +94,7 @@ def judge_quality(
     ``kept``, true if the rules hold and the score is at least ``min_score``.
 
     The score is the log-likelihood ratio of the text between the trusted and the raw corpus, both
-    as multinomials over buckets of hashed words, divided by the number of words.  The same
+    as multinomials over buckets of hashed words and of word pairs, divided by the number of words.  The same
     threshold holds for every document, without sampling.  Null and blank texts have no words,
     score 0 and fail; without trusted text every score is 0.
     """
@@ -100,17 +113,18 @@ def judge_quality(
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.transform("words", lambda w: F.xxhash64(w)).alias("windows"),
-    ).withColumn(
-        "total",
-        F.aggregate(
-            "windows",
-            F.lit(0.0),
-            lambda total, h: total + F.get(ratios, F.pmod(h, F.lit(buckets)).cast("int")),
-        ),
+        _word_hashes(F.col("words")).alias("windows"),
     )
+
+    def plus_ratios(total: Column, first: int) -> Column:
+        bucket = lambda h: F.pmod(h, F.lit(buckets)).cast("int") + first
+        return F.aggregate("windows", total, lambda total, h: total + F.get(ratios, bucket(h)))
+
+    counted = counted.withColumn("total", plus_ratios(F.lit(0.0), 0))
     for offset in (1, 2, 4):
         counted = counted.withColumn("windows", _joined_hashes(F.col("windows"), offset))
+        if offset == 1:
+            counted = counted.withColumn("total", plus_ratios(F.col("total"), buckets))
     whole = F.greatest(F.col("n_words").cast("int") - _REPEAT_WORDS + 1, F.lit(0))
     counted = counted.withColumn("windows", F.slice("windows", 1, whole))
     judged = counted.select(
