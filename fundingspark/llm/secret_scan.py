@@ -27,8 +27,8 @@ ALLOWED = (
     r"|(?i:example|placeholder|dummy|changeme|xxxx)"
 )
 WINDOW = 20
-#: Bits per character from which a window counts as random, for strings of hexadecimal digits and
-#: for all others.
+#: Bits per character from which a window counts as random, for strings of hexadecimal digits in
+#: either case and for all others.
 HEX_BITS, TEXT_BITS = 3.0, 3.6
 
 
@@ -91,7 +91,7 @@ def random_part(string: Column, bits: Column, window: int = WINDOW) -> Column:
 
 def _entropy_places(candidates: Column) -> Column:
     checked = F.filter(candidates, lambda c: ~c.found.rlike(ALLOWED))
-    bits = lambda c: F.when(c.found.rlike("^[0-9a-f]+$"), HEX_BITS).otherwise(TEXT_BITS)
+    bits = lambda c: F.when(c.found.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(TEXT_BITS)
     parts = F.transform(
         checked,
         lambda c: F.transform(
