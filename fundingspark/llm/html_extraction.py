@@ -40,13 +40,21 @@ _ENDS_OPEN = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr"
               "th": ("td", "th"), "option": ("option",)}
 #: Elements whose text is never part of an article.
 _CHROME_TAGS = frozenset("nav footer aside form button select menu dialog head object canvas audio video".split())
-#: Words in a class, id or role that mark everything but the article.
-_CHROME_WORDS = frozenset(
+#: Whole names in a class, id or role that mark everything but the article.
+_CHROME_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer gdpr menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted "
     "promotion related reply replies share sharing sidebar social sponsor sponsored subscribe subscription toolbar "
-    "widget complementary contentinfo search".split()
+    "widget complementary contentinfo search "
+    "side-bar ad-banner cookie-banner cookie-notice cookie-consent main-nav site-nav main-navigation site-navigation "
+    "nav-menu main-menu site-footer page-footer related-posts related-articles share-buttons social-share "
+    "comments-area comment-list post-comments newsletter-signup search-form".split()
 )
+#: Elements that hold the whole page or its article, whatever their names.
+_WHOLE = frozenset("html body main article".split())
+_MAIN_NAMES = frozenset("main main-content".split())
+#: How an element is left out: for its names only, or for its tag or because it is hidden.
+_BY_NAME, _BY_TAG = 1, 2
 #: Elements that hold running text; a shared one in an article is a shared sentence, not a template.
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre td th dd dt figcaption caption article main".split())
 
@@ -56,7 +64,7 @@ class Block:
 
     __slots__ = ("path", "pieces", "chrome", "article", "prose")
 
-    def __init__(self, path: str, chrome: bool, article: bool, prose: bool):
+    def __init__(self, path: str, chrome: int, article: bool, prose: bool):
         self.path, self.chrome, self.article, self.prose = path, chrome, article, prose
         self.pieces: list[str] = []
 
@@ -65,22 +73,25 @@ class Block:
         return " ".join("".join(self.pieces).split())
 
 
-def blocks(html: str | None) -> list[Block]:
+def blocks(html: str | None, holders: frozenset[int] = frozenset()) -> list[Block]:
     """The blocks of a page in order.
 
     An element's place is its path of labels: tag names with their class, id and role words.
-    Missing end tags, stray end tags and cut-off pages are read as browsers do.
+    Missing end tags, stray end tags and cut-off pages are read as browsers do.  Names never leave
+    out the elements around the main element or the first article: when one begins inside elements
+    left out by name, the page is read again with the positions of these as ``holders``.
     """
-    stack = [("", "", False, False, False)]  # tag, path, chrome, article, inline
-    found = [Block("", False, False, False)]
+    stack = [("", "", 0, False, False, -1)]  # tag, path, chrome, article, inline, position if left out by name
+    found = [Block("", 0, False, False)]
+    landmarks = set()
 
     def begin() -> None:
         if found[-1].pieces:
-            _, path, chrome, article, _ = stack[-1]
+            _, path, chrome, article, *_ = stack[-1]
             tag = next(s[0] for s in reversed(stack) if not s[4])
             found.append(Block(path, chrome, article, tag in _PROSE))
         else:
-            _, found[-1].path, found[-1].chrome, found[-1].article, _ = stack[-1]
+            _, found[-1].path, found[-1].chrome, found[-1].article, *_ = stack[-1]
             found[-1].prose = next(s[0] for s in reversed(stack) if not s[4]) in _PROSE
 
     def close(at: int) -> None:
@@ -118,19 +129,30 @@ def blocks(html: str | None) -> list[Block]:
                         break
                 elif not stack[at][4]:
                     break
-        _, path, chrome, article, _ = stack[-1]
+        _, path, chrome, article, *_ = stack[-1]
         attributes = token["attributes"]
-        names = []
+        names, whole, named = [], set(), -1
         if attributes and not attributes.isspace():
             for parts in _NAMES.findall(attributes):
-                names += _NAME_WORD.findall("".join(parts).lower())
-            chrome = chrome or not _CHROME_WORDS.isdisjoint(names) or _HIDDEN.search(attributes) is not None
-        landmark = tag in ("article", "main") or "main" in names and not inline
-        chrome = chrome or tag in _CHROME_TAGS or tag == "header" and not article
+                value = "".join(parts).lower()
+                names += _NAME_WORD.findall(value)
+                whole.update(name.rstrip("-0123456789") for name in value.replace("_", "-").split())
+            if tag not in _WHOLE and token.start() not in holders and not _CHROME_NAMES.isdisjoint(whole):
+                chrome, named = chrome or _BY_NAME, token.start()
+            if _HIDDEN.search(attributes):
+                chrome = _BY_TAG
+        if tag in _CHROME_TAGS or tag == "header" and not article:
+            chrome = _BY_TAG
+        landmark = tag in ("article", "main") or not inline and not _MAIN_NAMES.isdisjoint(whole)
+        if landmark and chrome != _BY_TAG:
+            kind = "article" if tag == "article" else "main"
+            if chrome and (not landmarks or kind == "main" and kind not in landmarks):
+                return blocks(html, holders | {s[5] for s in stack} | {named})
+            landmarks.add(kind)
         if not inline:
             path = f"{path}/{'.'.join([tag, *names])}"
         before = stack[-1][2]
-        stack.append((tag, path, chrome, article or landmark and not chrome, inline))
+        stack.append((tag, path, chrome, article or landmark and not chrome, inline, named))
         if not inline or chrome != before:
             begin()
     return [b for b in found if b.pieces and b.text]
