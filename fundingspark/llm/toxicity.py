@@ -25,15 +25,21 @@ LOOKALIKES = {
 }
 #: Lengths of the word beginnings that count as features, for languages that inflect.
 _STEMS = (4, 5, 6)
-#: Longer strings are keys, numbers or addresses, not words.
+#: Longer strings, with runs of one character cut to two, are keys, numbers or addresses, not words.
 _LONGEST = 24
 #: Log probabilities of writing a letter as a lookalike, of repeating it, and of leaving it alone.
 _SWAPPED, _REPEATED = -1.0, -0.7
 
 _EDGES = ".,;:?\"'`~#*%&<>=/\\[]{})-_^…«»“”‘’¿¡"
-_SPACED = re.compile(r"(?<!\w)(?:[^\W_]|[@$!|+])(?:(?:[ \t]|[.\-_*·]{1,2})(?:[^\W_]|[@$!|+])){3,}(?!\w)")
+_SPACED = re.compile(r"(?<!\w)(?:[^\W_]|[@$!|+])(?:(?:[ \t]|[.\-_*·]{1,2})(?:[^\W_]|[@$!|+])){2,}(?!\w)")
 _GAPS = re.compile(r"[ \t.\-_*·]+")
-_RUN = re.compile(r"([^\W\d_])\1\1")
+_DOUBLED = re.compile(r"([^\W\d_])\1")
+_RUN = re.compile(r"(.)\1+")
+_LONG_RUN = re.compile(r"(.)\1{2,}")
+#: Numbers and amounts, which stand for no word.
+_NUMBER = re.compile(r"[$€£+(| ]*+\d[\d.,:/%| -]*+[$€£+!|( ]*+")
+#: One letter for all characters that may stand for each other.
+_SKELETON = str.maketrans({"l": "i"} | {sign: letters[0].replace("l", "i") for sign, letters in LOOKALIKES.items()})
 _WORDS = re.compile(r"[^\W\d_]+")
 
 
@@ -84,25 +90,44 @@ def restore(written: str, trigrams: np.ndarray) -> str:
     return min(ends, key=lambda e: (-e[0], e[1]))[1]
 
 
+def _skeleton(written: str) -> str:
+    """What a disguised word shares with every word it may stand for: runs and lookalikes made one."""
+    return _RUN.sub(r"\1", "".join(filter(str.isalpha, written.translate(_SKELETON))))
+
+
+def restorer(starts: set[str], trigrams: np.ndarray) -> Callable[[str], str]:
+    """Restores disguised words, each different one once; empty for those that cannot begin so.
+
+    A word that begins with one of ``starts`` has a skeleton that begins with the skeleton of this
+    start, so no disguise of such a word is passed over.
+    """
+    skeletons = {_skeleton(start) for start in starts}
+    lengths = {len(s) for s in skeletons}
+
+    @lru_cache(1 << 16)
+    def restored(written: str) -> str:
+        whole = _skeleton(written)
+        places = range(len(whole)) if " " in written else (0,)
+        possible = any(whole[at : at + n] in skeletons for at in places for n in lengths)
+        return restore(written, trigrams) if possible else ""
+
+    return restored
+
+
 def _plain_and_disguised(text: str) -> tuple[set[str], set[str]]:
     text = text.lower()
     plain, disguised = set(), {_GAPS.sub(" ", m[0]) for m in _SPACED.finditer(text)}
-    runs = _RUN.search(text) is not None
     for token in set(text.split()):
         word = token.strip(_EDGES)
         if word.isalpha():
             plain.add(word)
-        else:
-            parts = _WORDS.findall(word)
-            plain.update(parts)
-            word = word.rstrip("!$|+@(")
-            if not word.isalpha():
-                if parts and len(word) <= _LONGEST:
-                    disguised.add(word)
-                continue
-        if runs and _RUN.search(word):
-            disguised.add(word)
-    return plain, disguised
+            if _DOUBLED.search(word):
+                disguised.add(_LONG_RUN.sub(r"\1\1", word))
+        elif word:
+            plain.update(_WORDS.findall(word))
+            word = _LONG_RUN.sub(r"\1\1", word)
+            disguised.update(w for w in (word, word.rstrip("!$|+@(")) if len(w) <= _LONGEST)
+    return plain, {w for w in disguised if w and not _NUMBER.fullmatch(w)}
 
 
 def words_in(text: str | None, restored: Callable[[str], str] | None = None) -> set[str]:
@@ -199,12 +224,13 @@ def toxicity(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         shares, floor, trigrams = sent.value
         if not ready:
-            ready.append(lru_cache(1 << 16)(lambda written: restore(written, trigrams)))
+            starts = {feature[: _STEMS[0]].rstrip("*") for feature in shares}
+            ready.extend((restorer(starts, trigrams), starts))
+        restored, starts = ready
         shortest, scores = _STEMS[0], []
-        starts = {feature[:shortest].rstrip("*") for feature in shares}
         for value in texts:
             clean = 1 - floor
-            words = words_in(value.as_py(), ready[0])
+            words = words_in(value.as_py(), restored)
             signs: dict[str, float] = {}
             for feature in features_of({w for w in words if w[:shortest] in starts}) & shares.keys():
                 start = feature[:shortest]
