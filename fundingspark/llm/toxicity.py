@@ -180,13 +180,13 @@ def _feature_counts(texts: DataFrame) -> DataFrame:
     return parts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
 
 
-def train(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_features: int = 20_000) -> ToxicityModel:
+def train(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> ToxicityModel:
     """Learn which words mark toxic texts from the labelled documents given.
 
-    At most ``max_rows`` labels are used, chosen by the hash of ``doc_id``, and at most
-    ``max_features`` words and word beginnings, the most telling ones.  A feature counts if more
-    than nine tenths of its texts are toxic, it occurs in one toxic text of a hundred, and a
-    likelihood-ratio test that allows for the number of features tried makes chance unlikely.  Copies of one text count once.  The character statistics cover all documents.
+    At most ``max_rows`` labels are used, chosen by the hash of ``doc_id``.  A word or word beginning
+    counts, however rare, if more than nine tenths of its texts are toxic and a likelihood-ratio test
+    that allows for the number of features tried makes chance unlikely.  Copies of one text count
+    once.  The character statistics cover all documents.
     """
     chosen = (
         labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
@@ -203,9 +203,8 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_f
     tried = counts.count()
     found = (
         counts.withColumn("ratio", ratio).where((10 * F.col("toxic") > 9 * F.col("texts"))
-            & (100 * F.col("toxic") >= totals[1])
             & (F.col("ratio") > 1.5 * math.log(max(tried, 2))))
-        .orderBy(F.desc("ratio"), "feature").limit(max_features).collect()
+        .collect()
     )
     shares = {r.feature: (r.toxic + rate) / (r.texts + 1) for r in found}
     letters = {r["gram"]: r["count"] for r in gram_counts(documents, 3).collect()}
