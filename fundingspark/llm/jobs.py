@@ -1,22 +1,29 @@
 """The corpus operators applied to the tables of a data folder, with production parameters.
 
-Each job takes a session and the folder that holds ``documents``, ``pages``, ``benchmark`` and
-``labels`` as Parquet tables.
+Each job takes a session and the folder that holds ``documents``, ``pages``, ``benchmark``,
+``labels`` and ``embeddings`` as Parquet tables.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fundingspark.llm.collocations import collocations
 
 from fundingspark.llm.common import labelled, read_table
 from fundingspark.llm.decontamination import contaminations
 from fundingspark.llm.html_extraction import extract_main_text
 from fundingspark.llm.license_scan import scan_licenses
 from fundingspark.llm.mixing import mix_to_targets
+from fundingspark.llm.neighbours import nearest_neighbours
 from fundingspark.llm.quality_model import judge_perplexity
 from fundingspark.llm.quality_rules import judge_quality
 from fundingspark.llm.secret_scan import secret_report
 from fundingspark.llm.simhash_dedup import near_duplicate_groups
+from fundingspark.llm.token_alignment import align_tokenizers, byte_level_tokenizer, piece_tokenizer
 from fundingspark.llm.toxicity import score_toxicity
 from fundingspark.llm.url_filter import Rule, judge_urls
 
@@ -90,3 +97,23 @@ def mixed(documents: DataFrame, labels: DataFrame) -> DataFrame:
     known = labelled(documents, labels, "quality", "text")
     domain = "CASE quality WHEN 1 THEN 'good' WHEN 0 THEN 'poor' END AS domain"
     return mix_to_targets(documents, known.selectExpr("text", domain), DOMAIN_TARGETS)
+
+
+def neighbours_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def token_alignment_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the byte-level and the piece tokenizer in a folder, by default TOKENIZER_DIR, cut every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(
+        read_table(spark, data_dir, "documents"),
+        byte_level_tokenizer(os.path.join(folder, "byte_bpe_50k.json")),
+        piece_tokenizer(os.path.join(folder, "piece_bpe_32k.model")),
+    )
+
+
+def collocations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return collocations(read_table(spark, data_dir, "documents"), longest=3, min_count=10, top=2000)
