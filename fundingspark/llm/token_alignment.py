@@ -21,7 +21,7 @@ from fundingspark.llm.common import broadcast_if_small
 from fundingspark.session import materialize
 
 #: Characters of text that are aligned at once, and different words whose tokens are remembered.
-BATCH_CHARS, REMEMBERED = 2_000_000, 400_000
+BATCH_CHARS, REMEMBERED = 1_000_000, 400_000
 _ALIGNED = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
     "pairs array<long>, times array<int>"
