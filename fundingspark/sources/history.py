@@ -1,32 +1,37 @@
-"""The stored funding history: day-partitioned Parquet with versioned rewrites.
+"""The stored funding history: day-partitioned Parquet under a log of versions.
 
 Layout under a store root::
 
-    <root>/year=YYYY/month=MM/day=DD/part-*.zstd.parquet      plain store
-    <root>/v-<id>/year=YYYY/month=MM/day=DD/...              rewritten version
-    <root>/_versions/<sequence>.v-<id>                       version markers
+    <root>/data/batch=<id>/year=YYYY/month=MM/day=DD/part-*.zstd.parquet
+    <root>/_versions/<number>        the day folders that are live as of a version
 
-Appends go to the current data folder.  A rewrite (compaction) writes a
-complete new version folder and then publishes it by creating one marker
-file; readers resolve the greatest marker, so they see the store either
-wholly before or wholly after the rewrite, never a mix.  Folders whose names
-start with ``_`` are ignored by Spark's partition discovery.
+Every write makes a batch folder of its own, which nobody sees until a new version names its day
+folders.  A version is a whole list, created under the next number in one step that fails if another
+writer was faster; the loser applies its change to that writer's list and tries again.  So appends
+and compactions may run at once, readers see each day before or after its rewrite, and a job that
+stops before its version exists has changed nothing and can run again.
+
+Nothing is deleted here: readers may still be in folders that are no longer live, and those of
+stopped jobs were never live.  The owner of a store may remove both when no reader needs them.
 """
 
 from __future__ import annotations
 
 import math
-import time
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundingspark.functions.columns import utc_date, utc_partition_values
 from fundingspark.schema import CANONICAL_COLUMNS, HISTORY_SCHEMA, PARTITION_COLUMNS
 
-VERSIONS_DIR = "_versions"
-FIRST_VERSION = "base"
+VERSIONS_DIR, DATA_DIR = "_versions", "data"
+#: How the batch folders of appends and of compactions begin.
+APPENDED, COMPACTED = "batch=a", "batch=c"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -52,27 +57,62 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
 
 
-def current_data_path(spark: SparkSession, root: str) -> str:
-    """The folder holding the live data of a store: its newest published version.
+def _newest_version(spark: SparkSession, root: str) -> tuple[int, list[str]]:
+    """The number of the newest version, 0 for a new store, and its live day folders."""
+    fs, folder = _hadoop_path(spark, f"{root.rstrip('/')}/{VERSIONS_DIR}")
+    names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    number = max((int(name) for name in names if name.isdigit()), default=0)
+    if not number:
+        return 0, []
+    _, path = _hadoop_path(spark, f"{root.rstrip('/')}/{VERSIONS_DIR}/{number:012d}")
+    stream = fs.open(path)
+    try:
+        return number, spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split()
+    finally:
+        stream.close()
 
-    Rows written before any compaction lie in a version folder too, so readers never look into
-    the store's root, where a rewrite may be under way.
-    """
-    root = root.rstrip("/")
-    fs, marker_dir = _hadoop_path(spark, f"{root}/{VERSIONS_DIR}")
-    if not fs.exists(marker_dir):
-        return f"{root}/{FIRST_VERSION}"
-    names = sorted(s.getPath().getName() for s in fs.listStatus(marker_dir))
-    if not names:
-        return f"{root}/{FIRST_VERSION}"
-    return f"{root}/{names[-1].split('.', 1)[1]}"
+
+def live_folders(spark: SparkSession, root: str) -> list[str]:
+    """The day folders that hold the stored rows now, relative to the store's data folder."""
+    return _newest_version(spark, root)[1]
+
+
+def current_data_path(spark: SparkSession, root: str) -> str:
+    """The batch folder of the newest live write, or the empty data folder of a new store."""
+    live = live_folders(spark, root)
+    return "/".join([root.rstrip("/"), DATA_DIR, *(live[-1].split("/")[:1] if live else [])])
 
 
-def publish_version(spark: SparkSession, root: str, version_dir: str) -> None:
-    """Make ``root/version_dir`` the live data with one atomic file creation."""
-    seq = f"{time.time_ns():020d}"
-    fs, marker = _hadoop_path(spark, f"{root.rstrip('/')}/{VERSIONS_DIR}/{seq}.{version_dir}")
-    fs.create(marker, False).close()
+def _commit(spark: SparkSession, root: str, change: Callable[[list[str]], list[str]]) -> None:
+    """Make ``change`` of the live folders the next version, on top of whatever others commit first."""
+    jvm = spark.sparkContext._jvm
+    while True:
+        number, live = _newest_version(spark, root)
+        changed = change(live)
+        if changed == live:
+            return
+        versions = f"{root.rstrip('/')}/{VERSIONS_DIR}"
+        fs, draft = _hadoop_path(spark, f"{versions}/_draft-{uuid.uuid4().hex}")
+        stream = fs.create(draft)
+        stream.write("\n".join(changed).encode())
+        stream.close()
+        _, version = _hadoop_path(spark, f"{versions}/{number + 1:012d}")
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+        keep_others = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        try:
+            files.rename(draft, version, keep_others)
+            return
+        except Py4JJavaError:
+            fs.delete(draft, False)
+            if not fs.exists(version):
+                raise
+
+
+def _day_folders(spark: SparkSession, root: str, batch: str) -> list[str]:
+    """The day folders of a batch folder, relative to the store's data folder."""
+    fs, pattern = _hadoop_path(spark, f"{root.rstrip('/')}/{DATA_DIR}/{batch}/year=*/month=*/day=*")
+    found = [status.getPath() for status in fs.globStatus(pattern) or []]
+    return sorted("/".join([batch, *str(path).split("/")[-3:]]) for path in found)
 
 
 def with_partition_values(rows: DataFrame) -> DataFrame:
@@ -105,7 +145,7 @@ def day_counts(rows: DataFrame) -> DataFrame:
 
 
 def partitioned_append(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
-    """Append canonical rows to the store's live data; return rows per day appended.
+    """Append canonical rows to the store; return rows per day appended.
 
     ``rows`` should be deterministic (a table read or a checkpointed frame):
     the counts are computed from it, not from the store, so they describe
@@ -116,15 +156,10 @@ def partitioned_append(spark: SparkSession, rows: DataFrame, root: str) -> DataF
 
 
 def append_days(spark: SparkSession, rows: DataFrame, root: str) -> None:
-    """Append rows to the live data, again if a compaction replaced it meanwhile.
-
-    Such a second write can leave exact copies, which the next compaction drops, but no row is
-    lost.  ``rows`` must be deterministic.
-    """
-    written = None
-    while (live := current_data_path(spark, root)) != written:
-        write_days(rows, live)
-        written = live
+    """Append rows; they become visible all at once."""
+    batch = f"{APPENDED}{uuid.uuid4().hex[:16]}"
+    write_days(rows, f"{root.rstrip('/')}/{DATA_DIR}/{batch}")
+    _commit(spark, root, lambda live: live + _day_folders(spark, root, batch))
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
@@ -132,50 +167,78 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
 
     A missing or empty store gives zero rows with the same schema.
     """
-    path = current_data_path(spark, root)
-    if not path_exists(spark, path):
+    return _read_folders(spark, root, live_folders(spark, root))
+
+
+def _read_folders(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    if not folders:
         return spark.createDataFrame([], HISTORY_SCHEMA)
-    return spark.read.schema(HISTORY_SCHEMA).option("basePath", path).parquet(path)
+    data = f"{root.rstrip('/')}/{DATA_DIR}"
+    stored = spark.read.schema(HISTORY_SCHEMA).option("basePath", data)
+    return stored.parquet(*(f"{data}/{folder}" for folder in folders)).select(*HISTORY_SCHEMA.names)
+
+
+@dataclass(frozen=True)
+class Rewrite:
+    """Days written anew but not yet live: for each day the folders read and those that replace them."""
 
+    path: str
+    days: dict[str, tuple[frozenset[str], list[str]]]
 
-def compact_history(
-    spark: SparkSession, root: str, target_file_bytes: int = 256 * 1024 * 1024
-) -> str:
-    """Rewrite the store into few large files per day without exact repeated rows.
 
-    Distinct rows over all twelve columns (NaN equals NaN, null equals null)
-    are range-partitioned by day, series and time, so each task writes one
-    contiguous slice of one day; the task count follows the stored size, so
-    a large day is still split over several tasks.  The new version is
-    published only after the write commits.  Files that others appended to the old version during
-    the rewrite are then copied over, so the store may stay in use.  Returns the new data folder.
+def rewrite_days(spark: SparkSession, root: str, target_file_bytes: int = 256 * 1024 * 1024) -> Rewrite:
+    """Write the days that need it into few large files without exact repeated rows.
+
+    A day that lies wholly in one earlier compaction keeps its files.  Distinct rows over all twelve
+    columns (NaN equals NaN, null equals null) are range-partitioned by day, series and time, so each
+    task writes one contiguous slice of one day; the task count follows the stored size, so a large
+    day is still split over several tasks.
     """
-    root = root.rstrip("/")
-    source = current_data_path(spark, root)
-    n_parts = max(1, math.ceil(stored_bytes(spark, source) / target_file_bytes))
-    stored = read_history(spark, root)
-    moved = set(stored.inputFiles())
-    rows = stored.select(*CANONICAL_COLUMNS).distinct()
-    version_dir = f"v-{uuid.uuid4().hex[:16]}"
-    target = f"{root}/{version_dir}"
+    by_day: dict[str, list[str]] = {}
+    for folder in live_folders(spark, root):
+        by_day.setdefault(folder.split("/", 1)[1], []).append(folder)
+    by_day = {day: own for day, own in by_day.items() if len(own) > 1 or not own[0].startswith(COMPACTED)}
+    data, batch = f"{root.rstrip('/')}/{DATA_DIR}", f"{COMPACTED}{uuid.uuid4().hex[:16]}"
+    if not by_day:
+        return Rewrite(f"{data}/{batch}", {})
+    folders = [folder for own in by_day.values() for folder in own]
+    size = sum(stored_bytes(spark, f"{data}/{folder}") for folder in folders)
     (
-        with_partition_values(rows)
-        .repartitionByRange(n_parts, *PARTITION_COLUMNS, "exchange", "symbol_canonical", "ts_utc")
+        with_partition_values(_read_folders(spark, root, folders).select(*CANONICAL_COLUMNS).distinct())
+        .repartitionByRange(
+            max(1, math.ceil(size / target_file_bytes)), *PARTITION_COLUMNS, "exchange", "symbol_canonical", "ts_utc"
+        )
         .sortWithinPartitions(*PARTITION_COLUMNS, "exchange", "symbol_canonical", "ts_utc")
-        .write.mode("errorifexists")
-        .partitionBy(*PARTITION_COLUMNS)
+        .write.partitionBy(*PARTITION_COLUMNS)
         .option("compression", "zstd")
-        .parquet(target)
+        .parquet(f"{data}/{batch}")
     )
-    publish_version(spark, root, version_dir)
-    while late := _data_files(spark, source) - moved:
-        files = spark.read.schema(HISTORY_SCHEMA).option("basePath", source).parquet(*sorted(late))
-        write_days(files.select(*CANONICAL_COLUMNS), target)
-        moved |= late
-    return target
-
-
-def _data_files(spark: SparkSession, path: str) -> set[str]:
-    if not path_exists(spark, path):
-        return set()
-    return set(spark.read.schema(HISTORY_SCHEMA).option("basePath", path).parquet(path).inputFiles())
+    written = {folder.split("/", 1)[1]: [folder] for folder in _day_folders(spark, root, batch)}
+    return Rewrite(f"{data}/{batch}", {day: (frozenset(own), written.get(day, [])) for day, own in by_day.items()})
+
+
+def publish_version(spark: SparkSession, root: str, rewrite: Rewrite) -> None:
+    """Put rewritten days in place of the folders they were made from.
+
+    Folders appended meanwhile stay live beside them.  A day that another compaction has replaced
+    first is left as that one wrote it.
+    """
+
+    def replaced(live: list[str]) -> list[str]:
+        for read, written in rewrite.days.values():
+            if read <= set(live):
+                live = [folder for folder in live if folder not in read] + written
+        return live
+
+    _commit(spark, root, replaced)
+
+
+def compact_history(spark: SparkSession, root: str, target_file_bytes: int = 256 * 1024 * 1024) -> str:
+    """Rewrite the days that need it and publish them; returns the folder of the new files.
+
+    The store may stay in use.  Copies of a row that were appended during the rewrite stay until the
+    next compaction.
+    """
+    rewrite = rewrite_days(spark, root, target_file_bytes)
+    publish_version(spark, root, rewrite)
+    return rewrite.path

@@ -304,6 +304,74 @@ def test_readers_see_a_store_before_or_after_compaction(spark, scratch, sf001):
     assert after.count() == funding.distinct().count()
 
 
+class Stopped(Exception):
+    """Stands for a job that ends at some step."""
+
+
+def stop(*args, **kwargs):
+    raise Stopped
+
+
+@pytest.mark.parametrize("step", ["write_days", "_day_folders", "_commit"])
+def test_a_stopped_append_changes_nothing_and_can_run_again(spark, scratch, sf0001, monkeypatch, step):
+    funding = read_funding(spark, sf0001).limit(300).persist()
+    history.partitioned_append(spark, funding, scratch)
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(history, step, stop)
+        history.append_days(spark, funding.limit(20), scratch)
+    assert history.read_history(spark, scratch).count() == 300
+    history.append_days(spark, funding.limit(20), scratch)
+    assert history.read_history(spark, scratch).count() == 320
+
+
+@pytest.mark.parametrize("step", ["_day_folders", "publish_version", "_commit"])
+def test_a_stopped_compaction_loses_nothing_and_can_run_again(spark, scratch, sf0001, monkeypatch, step):
+    funding = read_funding(spark, sf0001).persist()
+    rows, distinct = funding.count(), funding.distinct().count()
+    history.partitioned_append(spark, funding, scratch)
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(history, step, stop)
+        history.compact_history(spark, scratch)
+    assert history.read_history(spark, scratch).count() == rows
+    history.compact_history(spark, scratch)
+    assert history.read_history(spark, scratch).count() == distinct
+
+
+def test_compactions_at_once_keep_all_appended_rows_and_untouched_days_their_files(spark, scratch):
+    row = lambda hour, symbol: funding_row(at(hour, 0), "one", symbol, 0.001, 8)
+    history.partitioned_append(spark, funding_frame(spark, [row(0, "A"), row(0, "A"), row(24, "A")]), scratch)
+    first, second = history.rewrite_days(spark, scratch), history.rewrite_days(spark, scratch)
+    history.append_days(spark, funding_frame(spark, [row(0, "B")]), scratch)
+    history.publish_version(spark, scratch, first)
+    history.append_days(spark, funding_frame(spark, [row(0, "C")]), scratch)
+    history.publish_version(spark, scratch, second)
+    stored = lambda: sorted((r.ts_utc, r.symbol_canonical[0]) for r in history.read_history(spark, scratch).collect())
+    assert stored() == [(at(0, 0), "A"), (at(0, 0), "B"), (at(0, 0), "C"), (at(24, 0), "A")]
+    before = set(history.live_folders(spark, scratch))
+    history.compact_history(spark, scratch)
+    after = set(history.live_folders(spark, scratch))
+    assert len(before) == 4 and len(after) == 2 and len(before & after) == 1
+    assert stored() == [(at(0, 0), "A"), (at(0, 0), "B"), (at(0, 0), "C"), (at(24, 0), "A")]
+    history.compact_history(spark, scratch)
+    assert set(history.live_folders(spark, scratch)) == after
+
+
+def test_writers_that_commit_at_once_both_succeed(spark, scratch, monkeypatch):
+    history.partitioned_append(spark, funding_frame(spark, [funding_row(at(0, 0), "one", "A", 0.1, 8)]), scratch)
+    newest, others = history._newest_version, []
+
+    def overtaken(*args):
+        seen = newest(*args)
+        if not others:
+            others.append("appends between the reading and the writing of a version")
+            history.append_days(spark, funding_frame(spark, [funding_row(at(0, 1), "one", "A", 0.1, 8)]), scratch)
+        return seen
+
+    monkeypatch.setattr(history, "_newest_version", overtaken)
+    history.append_days(spark, funding_frame(spark, [funding_row(at(0, 2), "one", "A", 0.1, 8)]), scratch)
+    assert sorted(r.ts_utc for r in history.read_history(spark, scratch).collect()) == [at(0, 0), at(0, 1), at(0, 2)]
+
+
 def test_live_snapshot_of_a_store_reads_only_the_newest_days(spark, scratch):
     days = [funding_row(at(24 * d, 5), venue, "AAA", 0.001, 8) for d in range(3) for venue in ("one", "two")]
     late = [funding_row(at(72, 5), "two", "AAA", 0.001, 8)]
