@@ -24,9 +24,9 @@ _TOKEN = re.compile(
     r"|(?P<text>[^<]++|<)",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _NAME_WORD = re.compile(r"[a-z]+")
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+_NOT_SHOWN = re.compile(r"display\s*:\s*none")
 
 #: Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,7 +39,13 @@ _INLINE = frozenset(
 _ENDS_OPEN = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
               "th": ("td", "th"), "option": ("option",)}
 #: Elements whose text is never part of an article.
-_CHROME_TAGS = frozenset("nav footer aside form button select menu dialog head object canvas audio video".split())
+_CHROME_TAGS = frozenset("nav footer aside button select menu dialog head object canvas audio video".split())
+#: What may stand in a head; any other element ends one that was not closed.
+_HEAD_TAGS = frozenset("head title base link meta style script noscript template".split())
+#: Elements that lay out a page.  A form around one holds the page and does not only ask for input.
+_LAYOUT_TAGS = frozenset("article main nav header footer aside".split())
+#: In place of a position: all forms are read, except for their controls.
+_FORMS = -2
 #: Whole names in a class, id or role that mark everything but the article.
 _CHROME_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -80,6 +86,7 @@ def blocks(html: str | None, holders: frozenset[int] = frozenset()) -> list[Bloc
     Missing end tags, stray end tags and cut-off pages are read as browsers do.  Names never leave
     out the elements around the main element or the first article: when one begins inside elements
     left out by name, the page is read again with the positions of these as ``holders``.
+    Forms are left out too, unless one of them holds the page.
     """
     stack = [("", "", 0, False, False, -1)]  # tag, path, chrome, article, inline, position if left out by name
     found = [Block("", 0, False, False)]
@@ -120,6 +127,10 @@ def blocks(html: str | None, holders: frozenset[int] = frozenset()) -> list[Bloc
             if tag in ("br", "hr"):
                 found[-1].pieces.append(" ")
             continue
+        if tag not in _HEAD_TAGS and (heads := [at for at, s in enumerate(stack[:3]) if s[0] == "head"]):
+            close(heads[0])
+        if tag in _LAYOUT_TAGS and _FORMS not in holders and any(s[0] == "form" for s in stack):
+            return blocks(html, holders | {_FORMS})
         if not inline:
             ends = _ENDS_OPEN.get(tag, ()) + ("p",)
             for at in range(len(stack) - 1, 0, -1):
@@ -131,17 +142,22 @@ def blocks(html: str | None, holders: frozenset[int] = frozenset()) -> list[Bloc
                     break
         _, path, chrome, article, *_ = stack[-1]
         attributes = token["attributes"]
-        names, whole, named = [], set(), -1
+        names, whole, named, hidden = [], set(), -1, False
         if attributes and not attributes.isspace():
-            for parts in _NAMES.findall(attributes):
-                value = "".join(parts).lower()
-                names += _NAME_WORD.findall(value)
-                whole.update(name.rstrip("-0123456789") for name in value.replace("_", "-").split())
+            for name, *values in _ATTRIBUTE.findall(attributes.lower()):
+                value = "".join(values)
+                if name in ("class", "id", "role"):
+                    names += _NAME_WORD.findall(value)
+                    whole.update(word.rstrip("-0123456789") for word in value.replace("_", "-").split())
+                elif name == "hidden" or (name, value) == ("aria-hidden", "true"):
+                    hidden = True
+                elif name == "style" and _NOT_SHOWN.search(value):
+                    hidden = True
             if tag not in _WHOLE and token.start() not in holders and not _CHROME_NAMES.isdisjoint(whole):
                 chrome, named = chrome or _BY_NAME, token.start()
-            if _HIDDEN.search(attributes):
-                chrome = _BY_TAG
-        if tag in _CHROME_TAGS or tag == "header" and not article:
+        if tag == "form" and _FORMS not in holders:
+            chrome = chrome or _BY_NAME
+        if hidden or tag in _CHROME_TAGS or tag == "header" and not article:
             chrome = _BY_TAG
         landmark = tag in ("article", "main") or not inline and not _MAIN_NAMES.isdisjoint(whole)
         if landmark and chrome != _BY_TAG:
@@ -170,15 +186,15 @@ def slots(html: str | None) -> dict[str, int]:
 def main_text(html: str | None, template: frozenset[str] = frozenset()) -> str:
     """The text outside menus, forms and the like, and outside the places of the template.
 
-    A page with an article or main element has its text there only; a template place inside it
+    A page has its text in its article or main elements only, unless more running text stands
+    outside them, as on a page that begins with a short card.  A template place inside an article
     counts only if it is not running text.
     """
-    kept = [b for b in blocks(html) if not b.chrome]
-    if any(b.article for b in kept):
-        kept = [b for b in kept if b.article and (b.prose or b.path not in template)]
-    else:
-        kept = [b for b in kept if b.path not in template]
-    return " ".join(b.text for b in kept)
+    shown = [b for b in blocks(html) if not b.chrome and (b.path not in template or b.article and b.prose)]
+    size = lambda article: sum(len(b.text) for b in shown if b.prose and b.article == article)
+    if any(b.article for b in shown) and size(False) <= size(True):
+        shown = [b for b in shown if b.article]
+    return " ".join(b.text for b in shown)
 
 
 @F.arrow_udf(T.MapType(T.StringType(), T.LongType()))
@@ -198,13 +214,18 @@ def host_templates(pages: DataFrame, min_pages: int = 8) -> DataFrame:
     Siblings with one label fold into one repeated slot, so labels are unique among the children
     of a node, and the simple tree matching of two pages pairs exactly the nodes with equal label
     paths.  Aligning all pages of a host is then one aggregate by host and path that starts before
-    the shuffle.  A place is part of the template if at least ``min_pages`` pages have it, all with
-    the same text; a host whose pages are all copies of one page has no template.
+    the shuffle.  A place is part of the template if at least ``min_pages`` different pages have it,
+    all with the same text; copies of a page under several addresses count once.
     """
     seen = (
-        pages.select(host_of(F.col("url")).alias("host"), F.explode(_slots("html")).alias("path", "checksum"))
+        pages.select(host_of(F.col("url")).alias("host"), _slots("html").alias("slots"))
+        .select("host", F.col("slots")[""].alias("page"), F.explode("slots").alias("path", "checksum"))
         .groupBy("host", "path")
-        .agg(F.count("path").alias("pages"), F.min("checksum").alias("least"), F.max("checksum").alias("most"))
+        .agg(
+            F.approx_count_distinct("page").alias("pages"),
+            F.min("checksum").alias("least"),
+            F.max("checksum").alias("most"),
+        )
     )
     constant = (F.col("pages") >= min_pages) & (F.col("least") == F.col("most"))
     return (
