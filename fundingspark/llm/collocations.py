@@ -21,7 +21,7 @@ from fundingspark.llm.count_automaton import first_from, fold, in_order, unfold,
 from fundingspark.session import materialize
 
 #: Words that a shard counts at once, and bytes of text for each range of prefixes.
-SHARD_WORDS, RANGE_BYTES = 1_000_000, 4_000_000
+SHARD_WORDS, RANGE_BYTES = 600_000, 4_000_000
 #: Texts, and phrases of each, in the sample that sets the limits of the ranges.
 SAMPLE_TEXTS, SAMPLE_PHRASES = 4000, 500
 
