@@ -69,6 +69,11 @@ def extreme_and_liquid(abs_apy: float, min_vol: float) -> Column:
     return (~F.isnan(apy)) & (F.abs(apy) >= F.lit(abs_apy)) & (volume_or_zero() >= F.lit(min_vol))
 
 
+def clears_thresholds(abs_apy: float, min_vol: float) -> Column:
+    """As ``extreme_and_liquid``, but a NaN rate or volume passes: it compares above every number."""
+    return (F.abs("apy_norm") >= F.lit(float(abs_apy))) & (volume_or_zero() >= F.lit(float(min_vol)))
+
+
 def round_half_even_tenth_percent(c: str | Column) -> Column:
     """A fraction shown as a percent with one decimal, halves to even."""
     return F.rint(col(c) * F.lit(100.0) * F.lit(10.0)) / F.lit(10.0)

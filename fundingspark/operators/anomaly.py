@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundingspark.functions.columns import basis_bps, preferred_row_key, volume_or_zero
+from fundingspark.functions.columns import basis_bps, clears_thresholds, preferred_row_key, volume_or_zero
 from fundingspark.operators.recency import (
     SERIES,
     AsOf,
@@ -34,17 +34,12 @@ def persistence_by_key(
     """Per key: whether its newest persist_n fresh rows persist, and its newest row.
 
     One shuffle by key: the ranked top rows are aggregated on the window's
-    own partitioning.  A NaN apy_norm compares above every number in Spark,
-    so it passes the absolute threshold as the definition requires.
+    own partitioning.
     """
     top = rank_within_series(fresh, persist_n, keys)
+    passing = F.count_if(clears_thresholds(abs_apy, min_vol))
     return top.groupBy(*keys).agg(
-        (
-            (F.count(F.lit(1)) == F.lit(int(persist_n)))
-            & (F.min(F.abs("apy_norm")) >= F.lit(float(abs_apy)))
-            & (F.min(volume_or_zero()) >= F.lit(float(min_vol)))
-        ).alias("persists"),
-        F.max(preferred_row_key()).alias("_best"),
+        (passing == F.lit(int(persist_n))).alias("persists"), F.max(preferred_row_key()).alias("_best")
     )
 
 

@@ -50,6 +50,55 @@ def test_anomaly_candidates_in_order(golden):
     assert [(r.exchange, r.symbol_canonical) for r in rows] == [("binance", "BTC"), ("binance", "ETH")]
 
 
+def test_persistence_needs_every_one_of_the_newest_rows(spark):
+    from tests.rows import funding_row
+
+    def series(symbol, rates, volumes):
+        times = [at(0, 9, 0), at(0, 9, 10), at(0, 9, 20)][3 - len(rates) :]
+        return [funding_row(t, "okx", symbol, r, 8, v) for t, r, v in zip(times, rates, volumes)]
+
+    # Made-up series: 0.0005 in eight hours is 55 % a year, 0.0004 is 44 %.
+    nan = float("nan")
+    rows = (
+        series("FLIPS", [0.0005, -0.0006, 0.0005], [3e6] * 3)
+        + series("CALM", [0.0005, 0.0004, 0.0005], [3e6] * 3)
+        + series("THIN", [0.0005] * 3, [3e6, 1.9e6, 3e6])
+        + series("SILENT", [0.0005] * 3, [3e6, None, 3e6])
+        + series("SHORT", [0.0005] * 2, [3e6] * 2)
+        + series("BROKEN", [0.0007, nan, 0.0007], [2e6] * 3)
+        + [funding_row(at(0, 8), "okx", "FLIPS", 0.0, 8, 0.0)]
+    )
+    funding = funding_frame(spark, rows)
+    found = {r.symbol_canonical for r in anomaly.persistent_keys(funding, AS_OF).collect()}
+    assert found == {"FLIPS", "BROKEN"}
+    newest = keyed(anomaly.qualified_latest(funding, AS_OF).collect(), "symbol_canonical")
+    assert {k[0]: (r.ts_utc, r.funding_rate) for k, r in newest.items()} == {
+        "FLIPS": (at(0, 9, 20), 0.0005),
+        "BROKEN": (at(0, 9, 20), 0.0007),
+    }
+    ranked = [r.symbol_canonical for r in anomaly.anomaly_candidates(funding, AS_OF).collect()]
+    assert ranked == ["BROKEN", "FLIPS"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_persistence_over_whole_tables(spark, data_root, folder):
+    from collections import defaultdict
+
+    from fundingspark.sources.tables import read_funding
+
+    funding = read_funding(spark, f"{data_root}/{folder}")
+    end = recency.history_end(funding)
+    recent = defaultdict(list)
+    for row in recency.recent_observations(funding, end).collect():
+        recent[row.exchange, row.symbol_canonical].append(row)
+    calm = {k for k, rows in recent.items() if any(abs(r.apy_norm) < 0.5 for r in rows)}
+    thin = {k for k, rows in recent.items() if any((r.volume_24h_usd or 0) < 2e6 for r in rows)}
+    expected = {k: min(rows, key=lambda r: r.rn) for k, rows in recent.items() if len(rows) == 3 and k not in calm | thin}
+    got = keyed(anomaly.qualified_latest(funding, end).collect(), "exchange", "symbol_canonical")
+    assert {k: r.ts_utc for k, r in got.items()} == {k: r.ts_utc for k, r in expected.items()}
+    assert {tuple(r) for r in anomaly.persistent_keys(funding, end).collect()} == set(expected)
+
+
 def test_cross_exchange_delta(golden):
     rows = spreads.cross_exchange_delta(golden, AS_OF).collect()
     got = [(r.symbol_canonical, r.venue_max, r.venue_min, round(r.delta_apy, 9)) for r in rows]
