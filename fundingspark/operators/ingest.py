@@ -42,6 +42,7 @@ RATE_FIELDS = [
 PAYLOAD_COLUMNS = ["tick_id", "exchange", "ts_ms", "mode"]
 
 
+SALTS = 8
 MAX_EPOCH_MS = (2**63 - 1) // 1000
 
 
@@ -155,23 +156,19 @@ def route(entries: DataFrame, markets: DataFrame) -> DataFrame:
     """Keep the entries that count for each venue mode.
 
     ``batch`` keeps all; ``per_symbol`` keeps entries whose key equals an
-    eligible market symbol of the same venue; ``unsupported`` none.  One left
-    join against the distinct eligible symbols (the market catalogue, whose
-    size does not grow with history) flags eligibility, so the entries are
-    produced once and adaptive execution can broadcast the small side.
+    eligible market symbol of the same venue; ``unsupported`` none.  Only
+    per-symbol entries meet the market catalogue.  Every payload lists much
+    the same symbols, so each one is dealt out over ``SALTS`` keys by payload,
+    against as many copies of the catalogue, which does not grow with history.
     """
-    flags = (
-        eligible_symbols(markets)
-        .withColumnRenamed("symbol", "feed_key")
-        .withColumn("_eligible", F.lit(True))
+    eligible = eligible_symbols(markets).select(
+        "exchange", F.col("symbol").alias("feed_key"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
     )
-    per_symbol = F.col("mode") == "per_symbol"
-    marked = entries.filter((F.col("mode") == "batch") | per_symbol).join(
-        flags, ["exchange", "feed_key"], "left"
+    asked = entries.filter(F.col("mode") == "per_symbol").withColumn(
+        "_salt", F.pmod(F.xxhash64("tick_id"), F.lit(SALTS)).cast("int")
     )
-    return marked.filter(
-        (F.col("mode") == "batch") | F.coalesce(F.col("_eligible"), F.lit(False))
-    ).drop("_eligible")
+    fetched = asked.join(eligible, ["exchange", "feed_key", "_salt"], "left_semi").select(*entries.columns)
+    return entries.filter(F.col("mode") == "batch").unionByName(fetched)
 
 
 def route_rates(feed_ticks: DataFrame, markets: DataFrame) -> DataFrame:
@@ -271,7 +268,7 @@ def check_records(routed: DataFrame, keep_absent: bool = False) -> DataFrame:
             for c in DECIMAL_LEAVES
         ],
     ).drop(*[f"_t_{c}" for c in leaves], *[f"_c_{c}" for c in DECIMAL_LEAVES])
-    bad_number = F.lit(False)
+    bad_number = _within_timestamps(F.col("ts_ms")).isNull()
     for c in DECIMAL_LEAVES[1:] + EPOCH_MS_LEAVES:
         bad_number = bad_number | (F.col(c).isNotNull() & F.col(_parsed(c)).isNull())
     reason = F.when(~F.col("_present"), F.lit(None).cast("string")).when(

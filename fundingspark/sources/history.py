@@ -11,6 +11,9 @@ writer was faster; the loser applies its change to that writer's list and tries
 and compactions may run at once, readers see each day before or after its rewrite, and a job that
 stops before its version exists has changed nothing and can run again.
 
+Rows loaded from payloads are stored with the ``tick_id`` they came from, which readers do not see:
+a later load uses it to decide whether its row for the same natural key replaces the stored one.
+
 Nothing is deleted here: readers may still be in folders that are no longer live, and those of
 stopped jobs were never live.  The owner of a store may remove both when no reader needs them.
 """
@@ -25,13 +28,17 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fundingspark.functions.columns import utc_date, utc_partition_values
-from fundingspark.schema import CANONICAL_COLUMNS, HISTORY_SCHEMA, PARTITION_COLUMNS
+from fundingspark.schema import CANONICAL_COLUMNS, HISTORY_SCHEMA, NATURAL_KEY, PARTITION_COLUMNS
 
 VERSIONS_DIR, DATA_DIR = "_versions", "data"
 #: How the batch folders of appends and of compactions begin.
 APPENDED, COMPACTED = "batch=a", "batch=c"
+#: The payload a stored row came from; null for rows that no payload brought, which nothing replaces.
+ORIGIN = "tick_id"
+STORED_SCHEMA = StructType([*HISTORY_SCHEMA.fields, StructField(ORIGIN, LongType())])
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -83,14 +90,17 @@ def current_data_path(spark: SparkSession, root: str) -> str:
     return "/".join([root.rstrip("/"), DATA_DIR, *(live[-1].split("/")[:1] if live else [])])
 
 
-def _commit(spark: SparkSession, root: str, change: Callable[[list[str]], list[str]]) -> None:
-    """Make ``change`` of the live folders the next version, on top of whatever others commit first."""
+def _commit(spark: SparkSession, root: str, change: Callable[[list[str]], list[str]]) -> bool:
+    """Make ``change`` of the live folders the next version, on top of whatever others commit first.
+
+    Returns whether there was anything to change.
+    """
     jvm = spark.sparkContext._jvm
     while True:
         number, live = _newest_version(spark, root)
         changed = change(live)
         if changed == live:
-            return
+            return False
         versions = f"{root.rstrip('/')}/{VERSIONS_DIR}"
         fs, draft = _hadoop_path(spark, f"{versions}/_draft-{uuid.uuid4().hex}")
         stream = fs.create(draft)
@@ -101,7 +111,7 @@ def _commit(spark: SparkSession, root: str, change: Callable[[list[str]], list[s
         keep_others = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
         try:
             files.rename(draft, version, keep_others)
-            return
+            return True
         except Py4JJavaError:
             fs.delete(draft, False)
             if not fs.exists(version):
@@ -116,8 +126,9 @@ def _day_folders(spark: SparkSession, root: str, batch: str) -> list[str]:
 
 
 def with_partition_values(rows: DataFrame) -> DataFrame:
-    """Canonical rows plus zero-padded UTC year, month and day folder values."""
-    return rows.select(*CANONICAL_COLUMNS, *utc_partition_values("ts_utc"))
+    """Canonical rows, with their origin if known, plus zero-padded UTC year, month and day folder values."""
+    origin = [ORIGIN] if ORIGIN in rows.columns else []
+    return rows.select(*CANONICAL_COLUMNS, *origin, *utc_partition_values("ts_utc"))
 
 
 def write_days(rows: DataFrame, path: str, mode: str = "append") -> None:
@@ -162,6 +173,30 @@ def append_days(spark: SparkSession, rows: DataFrame, root: str) -> None:
     _commit(spark, root, lambda live: live + _day_folders(spark, root, batch))
 
 
+def replace_rows(spark: SparkSession, rows: DataFrame, replaced: DataFrame, root: str) -> None:
+    """Append rows and take out those they replace, in one version.
+
+    ``replaced`` holds the natural keys of the rows to take out.  Only folders that hold such a row
+    are written again, usually that of one earlier load.  If a compaction replaces one of them
+    meanwhile, the new folders are searched instead.
+    """
+    data, batch = f"{root.rstrip('/')}/{DATA_DIR}", f"{APPENDED}{uuid.uuid4().hex[:16]}"
+    write_days(rows, f"{data}/{batch}")
+    added, keys = _day_folders(spark, root, batch), replaced.select(*NATURAL_KEY).distinct()
+    days = {folder.split("/", 1)[1] for folder in added}
+    folder = F.regexp_extract("_metadata.file_path", r"(batch=[^/]+/year=[^/]+/month=[^/]+/day=[^/]+)/[^/]+$", 1)
+    while True:
+        same_days = [f for f in live_folders(spark, root) if f.split("/", 1)[1] in days]
+        stored = _open_folders(spark, root, same_days).select(*NATURAL_KEY, folder.alias("folder"))
+        old = {r.folder for r in stored.join(keys, NATURAL_KEY, "left_semi").select("folder").distinct().collect()}
+        rest = f"{APPENDED}{uuid.uuid4().hex[:16]}"
+        kept = _read_folders(spark, root, sorted(old), STORED_SCHEMA).join(keys, NATURAL_KEY, "left_anti")
+        write_days(kept, f"{data}/{rest}")
+        new = added + _day_folders(spark, root, rest)
+        if _commit(spark, root, lambda live: [f for f in live if f not in old] + new if old <= set(live) else live):
+            return
+
+
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """The stored history with a fixed schema, including int year, month, day.
 
@@ -170,12 +205,20 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
     return _read_folders(spark, root, live_folders(spark, root))
 
 
-def _read_folders(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+def read_origins(spark: SparkSession, root: str) -> DataFrame:
+    """The stored history with the payload that each row came from."""
+    return _read_folders(spark, root, live_folders(spark, root), STORED_SCHEMA)
+
+
+def _read_folders(spark: SparkSession, root: str, folders: list[str], schema: StructType = HISTORY_SCHEMA) -> DataFrame:
     if not folders:
-        return spark.createDataFrame([], HISTORY_SCHEMA)
+        return spark.createDataFrame([], schema)
+    return _open_folders(spark, root, folders, schema).select(*schema.names)
+
+
+def _open_folders(spark: SparkSession, root: str, folders: list[str], schema: StructType = HISTORY_SCHEMA) -> DataFrame:
     data = f"{root.rstrip('/')}/{DATA_DIR}"
-    stored = spark.read.schema(HISTORY_SCHEMA).option("basePath", data)
-    return stored.parquet(*(f"{data}/{folder}" for folder in folders)).select(*HISTORY_SCHEMA.names)
+    return spark.read.schema(schema).option("basePath", data).parquet(*(f"{data}/{folder}" for folder in folders))
 
 
 @dataclass(frozen=True)
@@ -203,8 +246,10 @@ def rewrite_days(spark: SparkSession, root: str, target_file_bytes: int = 256 *
         return Rewrite(f"{data}/{batch}", {})
     folders = [folder for own in by_day.values() for folder in own]
     size = sum(stored_bytes(spark, f"{data}/{folder}") for folder in folders)
+    stored = _read_folders(spark, root, folders, STORED_SCHEMA).groupBy(*CANONICAL_COLUMNS)
+    lasting = F.count(ORIGIN) < F.count(F.lit(1))
     (
-        with_partition_values(_read_folders(spark, root, folders).select(*CANONICAL_COLUMNS).distinct())
+        with_partition_values(stored.agg(F.when(~lasting, F.min(ORIGIN)).alias(ORIGIN)))
         .repartitionByRange(
             max(1, math.ceil(size / target_file_bytes)), *PARTITION_COLUMNS, "exchange", "symbol_canonical", "ts_utc"
         )

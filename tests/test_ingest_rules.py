@@ -142,3 +142,13 @@ def test_snapshot_all_uses_each_venue_newest_payload(spark):
     feed = feed_frame(spark, [older, tie_big, tie_small, empty_newest, gate_older, tie_small])
     rows = ingest.snapshot_all(feed, markets_frame(spark, MARKETS)).collect()
     assert [(r.exchange, r.symbol_canonical) for r in rows] == [("okx", "SMALL")]
+
+
+def test_only_per_symbol_entries_meet_the_market_catalogue(spark, sf001):
+    from fundingspark.operators import ingest
+    from fundingspark.sources.tables import read_feed_ticks, read_markets
+
+    routed = ingest.routed_entries(read_feed_ticks(spark, sf001), read_markets(spark, sf001))
+    plan = routed._jdf.queryExecution().optimizedPlan().toString()
+    batch_side, joined = plan.split("Join LeftSemi")
+    assert "= batch)" in batch_side and "= per_symbol)" not in batch_side and "= per_symbol)" in joined

@@ -15,7 +15,7 @@ from fundingspark.sources import history
 from fundingspark.sources.tables import read_feed_ticks, read_funding, read_markets, read_venues
 from fundingspark.streaming import jobs as streams
 from tests.oracle import norm
-from tests.rows import at, funding_frame, funding_row
+from tests.rows import at, feed_frame, funding_frame, funding_row, markets_frame, payload, rate_entry
 
 
 def bag(df):
@@ -112,6 +112,80 @@ def test_payload_stream_restart_and_redelivery_equal_batch(spark, scratch, sf001
     assert bag(stored) == bag(expected)
 
 
+def _same_time_payloads():
+    """Made-up payloads of one venue and time; the smaller id has the better claim to shared symbols."""
+    ms = 1_704_067_200_000
+    large = payload(9, "okx", ms, "batch", [rate_entry(s, rate="0.0009", info={"interval": "8h"}) for s in ("BTC", "ETH")])
+    small = payload(3, "okx", ms, "batch", [rate_entry(s, rate="0.0003", info={"interval": "8h"}) for s in ("BTC", "SOL")])
+    return large, small
+
+
+SAME_TIME_RATES = {"BTC": 0.0003, "ETH": 0.0009, "SOL": 0.0003}
+
+
+@pytest.mark.parametrize("first", [0, 1])
+@pytest.mark.parametrize("compacted", [False, True])
+def test_the_smaller_payload_id_wins_whatever_arrives_first(spark, scratch, first, compacted):
+    payloads, markets = _same_time_payloads(), markets_frame(spark, [])
+    landing, targets = f"{scratch}/landing", LoadTargets.under(scratch)
+
+    def land(one):
+        feed_frame(spark, [one]).coalesce(1).write.mode("append").parquet(landing)
+        streams.start_payload_ingest(
+            spark, landing, markets, targets, f"{scratch}/_checkpoint", trigger={"availableNow": True}
+        ).awaitTermination()
+
+    def rates():
+        rows = history.read_history(spark, targets.store_root).collect()
+        assert len(rows) == len({r.symbol_canonical for r in rows})
+        return {r.symbol_canonical: r.funding_rate for r in rows}
+
+    land(payloads[first])
+    if compacted:
+        history.compact_history(spark, targets.store_root)
+    land(payloads[1 - first])
+    assert rates() == SAME_TIME_RATES
+    version = history.live_folders(spark, targets.store_root)
+    land(payloads[0])
+    assert rates() == SAME_TIME_RATES and history.live_folders(spark, targets.store_root) == version
+
+
+@pytest.mark.parametrize("step", ["write_days", "_commit"])
+def test_a_replacement_that_stops_changes_nothing_and_can_run_again(spark, scratch, monkeypatch, step):
+    (large, small), markets, targets = _same_time_payloads(), markets_frame(spark, []), LoadTargets.under(scratch)
+    load_payloads(spark, feed_frame(spark, [large]), markets, targets, batch_label="0")
+    before = bag(history.read_history(spark, targets.store_root))
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(history, step, stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            load_payloads(spark, feed_frame(spark, [small]), markets, targets, batch_label="1")
+    assert bag(history.read_history(spark, targets.store_root)) == before
+    load_payloads(spark, feed_frame(spark, [small]), markets, targets, batch_label="1")
+    rows = history.read_history(spark, targets.store_root).collect()
+    assert {r.symbol_canonical: r.funding_rate for r in rows} == SAME_TIME_RATES and len(rows) == 3
+
+
+def test_a_compaction_during_a_replacement_keeps_one_row_for_each_key(spark, scratch, monkeypatch):
+    (large, small), markets, targets = _same_time_payloads(), markets_frame(spark, []), LoadTargets.under(scratch)
+    load_payloads(spark, feed_frame(spark, [large]), markets, targets, batch_label="0")
+    commit, waiting = history._commit, [True]
+
+    def overtaken(session, root, change):
+        if waiting:
+            waiting.clear()
+            history.compact_history(session, root)
+        return commit(session, root, change)
+
+    monkeypatch.setattr(history, "_commit", overtaken)
+    load_payloads(spark, feed_frame(spark, [small]), markets, targets, batch_label="1")
+    rows = history.read_history(spark, targets.store_root).collect()
+    assert {r.symbol_canonical: r.funding_rate for r in rows} == SAME_TIME_RATES and len(rows) == 3
+
+
 def _funding_landing(spark, data_dir, folder, parts):
     funding = read_funding(spark, data_dir)
     split = funding.withColumn("_p", F.abs(F.hash("exchange", "symbol_canonical", "ts_utc")) % parts)
