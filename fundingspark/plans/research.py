@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundingspark.operators import research
+from fundingspark.operators import forecast, research
 from fundingspark.plans.sequence import NAN, OBSERVATIONS_CTE
 from fundingspark.sources.tables import read_funding
 
@@ -27,6 +27,11 @@ def predicted_rate_error_job(spark: SparkSession, data_dir: str, window_min: int
     return research.predicted_rate_error(read_funding(spark, data_dir), window_min)
 
 
+def payout_forecast_job(spark: SparkSession, data_dir: str, lead_minutes: int = 60) -> DataFrame:
+    """Forecast rates of held-out payouts beside the rates they settled at."""
+    return forecast.payout_forecast(read_funding(spark, data_dir), lead_minutes)
+
+
 # --- Reference SQL (DuckDB dialect) with default parameters ---
 
 SPREAD_HISTORY_SQL = f"""WITH {OBSERVATIONS_CTE},
@@ -77,6 +82,19 @@ SELECT exchange, symbol_canonical, P AS payout_ts, bf.v.r AS rate_before, af.v.r
        bf.v.a AS apy_before, af.v.a AS apy_after, af.v.a - bf.v.a AS change_apy
 FROM bf JOIN af USING (exchange, symbol_canonical, P)"""
 
+HELD_OUT_PAYOUTS_SQL = f"""WITH {OBSERVATIONS_CTE},
+rates AS (SELECT exchange, symbol_canonical, ts_utc, funding_rate FROM obs WHERE NOT {NAN.format('funding_rate')}),
+payouts AS (SELECT DISTINCT exchange, symbol_canonical, next_funding_ts AS payout_ts,
+                   next_funding_ts - INTERVAL 60 MINUTE AS known_at
+            FROM funding WHERE next_funding_ts IS NOT NULL)
+SELECT p.exchange, p.symbol_canonical, payout_ts, s.funding_rate AS settled_rate, l.funding_rate AS last_rate
+FROM (SELECT *, payout_ts - INTERVAL 1 MICROSECOND AS just_before FROM payouts) p
+ASOF JOIN rates s ON s.exchange = p.exchange AND s.symbol_canonical = p.symbol_canonical AND p.just_before >= s.ts_utc
+ASOF JOIN rates l ON l.exchange = p.exchange AND l.symbol_canonical = p.symbol_canonical AND p.known_at >= l.ts_utc
+WHERE s.ts_utc >= payout_ts - INTERVAL 10 MINUTE
+  AND known_at >= (SELECT min(ts_utc) + (max(ts_utc) - min(ts_utc)) / 2 FROM funding)"""
+"""The payouts that ``payout_forecast`` judges, without its forecasts."""
+
 PREDICTED_RATE_ERROR_SQL = f"""WITH {OBSERVATIONS_CTE},
 preds AS (SELECT exchange, symbol_canonical, next_funding_ts AS P, predicted_rate FROM obs
           WHERE predicted_rate IS NOT NULL AND next_funding_ts IS NOT NULL),
