@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from zlib import crc32
 
@@ -15,28 +16,65 @@ from pyspark.sql import types as T
 _WORD = re.compile(r"[^\W_]+")
 _GRAM, _WINDOW, _BAND = 3, 3, 8
 
-#: Names and the texts by which documents state them: short notices, and the opening and the
-#: warranty clause of full licences, in their public standard wording.
+#: Words that tell one licence from another.  A passage must have the same ones as its template.
+TELLING = (
+    "affero agpl commercial derivatives derivs gpl gplv2 gplv3 lesser lgpl library nc nd noderivatives noderivs "
+    "non noncommercial sa sharealike share zero cc0 1 2 3 4 5"
+).split()
+#: Words that turn a notice into its opposite when they stand right before it.
+DENYING = "not never nor neither without isn wasn longer".split()
+_BEFORE = 2
+
+#: Licences by the names that notices use.
+NAMES = (
+    ("MIT", "the MIT License"),
+    ("Apache-2.0", "the Apache License, Version 2.0"),
+    ("GPL-2.0", "the GNU General Public License, version 2"),
+    ("GPL-3.0", "the GNU General Public License, version 3"),
+    ("LGPL-2.1", "the GNU Lesser General Public License, version 2.1"),
+    ("LGPL-3.0", "the GNU Lesser General Public License, version 3"),
+    ("AGPL-3.0", "the GNU Affero General Public License, version 3"),
+    ("MPL-2.0", "the Mozilla Public License, version 2.0"),
+    ("CC-BY-4.0", "CC BY 4.0"),
+    ("CC-BY-SA-4.0", "CC BY-SA 4.0"),
+    ("CC-BY-ND-4.0", "CC BY-ND 4.0"),
+    ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
+    ("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0"),
+    ("CC-BY-NC-ND-4.0", "CC BY-NC-ND 4.0"),
+    ("CC-BY-4.0", "a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC-BY-ND-4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("CC-BY-NC-4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC-BY-NC-SA-4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-ND-4.0", "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
+)
+#: The notice of the GNU licences: name, title and version.
+_GNU = (
+    "you can redistribute it and/or modify it under the terms of the {} as published by the Free Software Foundation, "
+    "either version {} of the License, or (at your option) any later version."
+)
+_GNU_TITLES = (
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+)
+
+#: Names and the texts by which documents state them: notices, and the opening clause of full
+#: licences, in their public standard wording.
 TEMPLATES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
+    *((name, f"{start} under {title}.") for name, title in NAMES for start in ("Licensed", "Released", "This work is licensed")),
+    *((name, _GNU.format(title, version)) for name, title, version in _GNU_TITLES),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
             "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
             "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                "or (at your option) any later version."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
 )
 
 _FOUND = T.ArrayType(
@@ -109,6 +147,22 @@ def banded_alignment(template: np.ndarray, text: np.ndarray, shift: int, band: i
     return pairs
 
 
+_TELLING, _DENYING = word_codes(" ".join(TELLING)), word_codes(" ".join(DENYING))
+
+
+def states_the_same(template: np.ndarray, text: np.ndarray, pairs: list[tuple[int, int]]) -> bool:
+    """Whether an aligned passage has all telling words of the template and no others, and is not denied."""
+    ours, theirs = (np.array(side) for side in zip(*pairs, strict=True))
+    start, end = theirs[0], theirs[-1] + 1
+    extra = np.delete(text[start:end], theirs - start)
+    return not (
+        np.isin(np.delete(template, ours), _TELLING).any()
+        or np.isin(extra, _TELLING).any()
+        or np.isin(extra, _DENYING).any()
+        or np.isin(text[max(start - _BEFORE, 0) : start], _DENYING).any()
+    )
+
+
 class LicenseIndex:
     """An inverted index from fingerprints to templates and the places they come from."""
 
@@ -123,7 +177,7 @@ class LicenseIndex:
         self.known = np.array(sorted(self.places), np.uint64)
 
     def scan(self, text: str | None) -> list[dict]:
-        """The passages that cover enough of a template, with their places in the text."""
+        """The passages that state a licence, each with the template that it shares most words with."""
         codes = word_codes(text or "")
         grams, places = winnowed(codes)
         hits = np.flatnonzero(np.isin(grams, self.known)) if len(grams) else ()
@@ -139,10 +193,19 @@ class LicenseIndex:
                     continue
                 pairs = banded_alignment(self.codes[number], codes, shift)
                 coverage = len(pairs) / len(self.codes[number])
-                if coverage >= self.min_coverage:
-                    found.append((number, pairs[0][1], pairs[-1][1], coverage))
+                if coverage >= self.min_coverage and states_the_same(self.codes[number], codes, pairs):
+                    found.append((len(pairs), coverage, number, pairs[0][1], pairs[-1][1]))
                     taken = pairs[-1][1]
-        return self._named(found, text) if found else []
+        return self._named(self._best(found), text) if found else []
+
+    def _best(self, found: list[tuple[int, float, int, int, int]]) -> list[tuple[int, int, int, float]]:
+        """Of passages that overlap, the one with most words, then coverage, then the earlier template."""
+        kept: list[tuple[int, int, int, float]] = []
+        for _, coverage, number, start, end in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
+            at = bisect_left(kept, start, key=lambda k: k[2])
+            if at == len(kept) or kept[at][1] > end:
+                kept.insert(at, (number, start, end, coverage))
+        return kept
 
     def _named(self, found: list[tuple[int, int, int, float]], text: str) -> list[dict]:
         spans = [m.span() for m in _WORD.finditer(text.lower() if len(text.lower()) == len(text) else text)]
@@ -175,7 +238,8 @@ def scan_licenses(
 
     Returns ``doc_id``, ``license``, ``template`` (its place in ``templates``), ``start`` and
     ``end`` in characters of the text, and ``coverage``, the share of the template's words that the
-    passage has in order.  Case, punctuation and spacing do not count.  A template needs at least
+    passage has in order.  A passage names the licence whose telling words (version, "lesser",
+    "noncommercial") it has; with others, or denied ("not licensed under"), it names none.  Case, punctuation and spacing do not count.  A template needs at least
     three words.  Null texts and those without a licence have no row; repeated documents have
     their rows repeatedly.
     """

@@ -25,8 +25,11 @@ LOOKALIKES = {
 }
 #: Lengths of the word beginnings that count as features, for languages that inflect.
 _STEMS = (4, 5, 6)
-#: Longer strings, with runs of one character cut to two, are keys, numbers or addresses, not words.
-_LONGEST = 24
+#: How much of a string, with runs of one character cut to two, is restored.  That is twelve letters or
+#: more, while features are words and beginnings of at most six letters; the rest of a key adds nothing.
+_READ = 24
+#: Signs that join words, as in file names and addresses, and stand for no letter.
+_JOINTS = re.compile(r"[-_./\\,:;=&?#*~%'\"<>\[\]{}]+")
 #: Log probabilities of writing a letter as a lookalike, of repeating it, and of leaving it alone.
 _SWAPPED, _REPEATED = -1.0, -0.7
 
@@ -125,9 +128,11 @@ def _plain_and_disguised(text: str) -> tuple[set[str], set[str]]:
                 disguised.add(_LONG_RUN.sub(r"\1\1", word))
         elif word:
             plain.update(_WORDS.findall(word))
-            word = _LONG_RUN.sub(r"\1\1", word)
-            disguised.update(w for w in (word, word.rstrip("!$|+@(")) if len(w) <= _LONGEST)
-    return plain, {w for w in disguised if w and not _NUMBER.fullmatch(w)}
+            for part in {word, *_JOINTS.split(word)}:
+                if not part.isalpha() or _DOUBLED.search(part):
+                    part = _LONG_RUN.sub(r"\1\1", part)
+                    disguised.update((part, part.rstrip("!$|+@(")))
+    return plain, {w if " " in w else w[:_READ] for w in disguised if w and not _NUMBER.fullmatch(w)}
 
 
 def words_in(text: str | None, restored: Callable[[str], str] | None = None) -> set[str]:
@@ -184,7 +189,7 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> To
     """Learn which words mark toxic texts from the labelled documents given.
 
     At most ``max_rows`` labels are used, chosen by the hash of ``doc_id``.  A word or word beginning
-    counts, however rare, if more than nine tenths of its texts are toxic and a likelihood-ratio test
+    counts if it stands in two texts or more, over nine tenths of them toxic, and a likelihood-ratio test
     that allows for the number of features tried makes chance unlikely.  Copies of one text count
     once.  The character statistics cover all documents.
     """
