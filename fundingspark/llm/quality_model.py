@@ -1,82 +1,210 @@
-"""Perplexity of documents under a language model of trusted text."""
+"""Perplexity of documents under a word model of trusted text."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from fundingspark.llm.characters import ALPHABET, gram_counts, grams_of
 from fundingspark.llm.common import broadcast_if_small, labelled
 from fundingspark.session import materialize
 
-ORDER = 4
+#: What stands before the first and after the last word of a text.
+START, END = 2, 4
+#: Grams are numbered by even hashes, so that an odd number can stand for a document among them.
+_EVEN = np.uint64(2**64 - 2)
+_CHUNK = 1 << 20
+_FILTER_BITS = 28
+
+
+class _Numbers(dict):
+    """The hash of each word, remembered for as many words as a chunk can hold."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > _CHUNK:
+            self.clear()
+        self[word] = number = xxhash.xxh64_intdigest(word.encode("utf-8", "replace")) & ~1
+        return number
+
+
+def _words(text: str | None, numbers: _Numbers) -> np.ndarray:
+    return np.array([START, *map(numbers.__getitem__, (text or "").split()), END], np.uint64)
+
 
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A number for each pair of neighbouring words, which depends on their order."""
+    mixed = (first ^ (first >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + second
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed ^ (mixed >> np.uint64(32))) & _EVEN
 
-def kneser_ney(trusted: DataFrame, order: int = ORDER) -> list[tuple[np.ndarray, ...]]:
-    """Interpolated modified Kneser-Ney tables of character n-grams over all trusted text.
 
-    For each order from 1 up: the seen n-grams and their discounted shares, then the contexts and
-    the weight that each leaves to the shorter n-gram.  The highest order uses counts, the others
-    the number of different characters before an n-gram.  Counts are spread over the cluster by
-    n-gram and joined with the totals of their contexts; the alphabet bounds their number.
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """``first``, ``second``, ``pair`` and ``count`` of neighbouring words over whole texts.
+
+    Each task adds up chunks of its own texts before the counts are spread by pair.
     """
-    counts, tables = materialize(gram_counts(trusted, order), "grams"), []
-    for n in range(order, 0, -1):
-        tables.insert(0, _discounted(counts))
-        shorter = F.pmod("gram", F.lit(ALPHABET ** (n - 1)))
-        if n > 1:
-            counts = materialize(counts.groupBy(shorter.alias("gram")).agg(F.count("*").alias("count")), "grams")
-    return tables
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, held, size = _Numbers(), [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                held.append(_words(text.as_py(), numbers))
+                size += len(held[-1])
+                if size > _CHUNK:
+                    yield _counted(held)
+                    held, size = [], 0
+        if held:
+            yield _counted(held)
+
+    parts = texts.select("text").mapInArrow(count, "first long, second long, pair long, count long")
+    return parts.groupBy("pair").agg(F.first("first").alias("first"), F.first("second").alias("second"), F.sum("count").alias("count"))
 
-def _discounted(counts: DataFrame) -> tuple[np.ndarray, ...]:
-    few = dict(counts.where("count <= 4").groupBy("count").count().collect())
-    n1, n2, n3, n4 = (few.get(i, 0) or 1 for i in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    cuts = [min(max(i - (i + 1) * y * b / a, 0.1), i - 0.1) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-    cut = F.when(F.col("count") == 1, cuts[0]).when(F.col("count") == 2, cuts[1]).otherwise(cuts[2])
-    context = F.floor(F.col("gram") / ALPHABET).alias("context")
-    rows = counts.select("gram", "count", context, cut.alias("cut"))
-    totals = rows.groupBy("context").agg(F.sum("count").alias("total"), F.sum("cut").alias("left"))
-    shares = rows.join(totals, "context").select("gram", ((F.col("count") - F.col("cut")) / F.col("total")).alias("p"))
-    weights = totals.select("context", F.col("left") / F.col("total"))
-    return (*_columns(shares), *_columns(weights))
 
+def _counted(held: list[np.ndarray]) -> pa.RecordBatch:
+    first, second = (np.concatenate([words[part] for words in held]) for part in (slice(None, -1), slice(1, None)))
+    pairs, places, counts = np.unique(_pairs(first, second), return_index=True, return_counts=True)
+    columns = [x.view(np.int64) for x in (first[places], second[places], pairs, counts)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["first", "second", "pair", "count"])
 
-def _columns(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    rows = table.toArrow()
-    return rows.column(0).to_numpy(), rows.column(1).to_numpy()
 
+class WordModel(NamedTuple):
+    """Interpolated modified Kneser-Ney shares of words after one another, as sums of weights.
 
-def log_shares(tables: list[tuple[np.ndarray, ...]]) -> np.ndarray:
-    """The log probability of every possible n-gram's last character after the others."""
-    shares = np.full(ALPHABET, 1 / ALPHABET)
-    for n, (grams, discounted, contexts, weights) in enumerate(tables):
-        left = np.ones(ALPHABET**n)
-        left[contexts] = weights
-        if n < 2:
-            shares = (left[:, None] * shares).ravel()
-        else:
-            shares = (left.reshape(ALPHABET, -1, 1) * shares.reshape(-1, ALPHABET)).ravel()
-        shares[grams] += discounted
-    return np.log(shares).astype(np.float32)
+    The log probability of a text is ``unknown`` for each word and the end, and the ``weight`` of
+    every word and pair of neighbours in it that ``weights`` (``gram``, ``count``, ``weight``) has.
+    """
 
+    weights: DataFrame
+    unknown: float
 
-def perplexity(spark: SparkSession, text: Column, tables: list[tuple[np.ndarray, ...]]) -> Column:
-    """The perplexity of each character of a text; 1 for null and empty texts."""
-    sent, order, ready = spark.sparkContext.broadcast(tables), len(tables), []
 
-    @F.arrow_udf(T.DoubleType())
-    def measure(texts: pa.Array) -> pa.Array:
-        if not ready:
-            ready.append(log_shares(sent.value))
-        grams = (grams_of(t.as_py(), order) for t in texts)
-        return pa.array([float(np.exp(-ready[0][g].mean(dtype=np.float64))) if len(g) else 1.0 for g in grams], pa.float64())
+def _cut(counts: DataFrame) -> Column:
+    """What modified Kneser-Ney takes off a count of 1, of 2, and of 3 or more."""
+    few = dict(counts.where("count <= 4").groupBy("count").count().collect())
+    n1, n2, n3, n4 = (few.get(i, 0) or 1 for i in (1, 2, 3, 4))
+    y = n1 / (n1 + 2 * n2)
+    cuts = [min(max(i - (i + 1) * y * b / a, 0.1), i - 0.1) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+    return F.when(F.col("count") == 1, cuts[0]).when(F.col("count") == 2, cuts[1]).otherwise(cuts[2])
 
-    return measure(text)
+
+def kneser_ney(trusted: DataFrame) -> WordModel | None:
+    """The model of all ``text`` rows; None without any."""
+    pairs = materialize(pair_counts(trusted), "pairs")
+    words = materialize(
+        pairs.groupBy(F.col("second").alias("word")).agg(F.count("*").alias("count"), F.sum("count").alias("seen")), "words"
+    )
+    rows = words.select("word", "seen", "count", _cut(words).alias("cut"))
+    kinds, total, left = rows.agg(F.count("*"), F.sum("count"), F.sum("cut")).first()
+    if not kinds:
+        return None
+    unknown = left / total / (kinds + 1)
+    shares = rows.select("word", "seen", ((F.col("count") - F.col("cut")) / total + unknown).alias("share"))
+    cut_pairs = pairs.withColumn("cut", _cut(pairs))
+    contexts = cut_pairs.groupBy(F.col("first").alias("word")).agg(
+        F.sum("count").alias("total"), (F.sum("cut") / F.sum("count")).alias("left")
+    )
+    known = materialize(shares.join(contexts, "word", "full"), "shares")
+    before = known.where("total is not null").select(F.col("word").alias("first"), "total", "left")
+    after = known.where("share is not null").select(F.col("word").alias("second"), "share")
+    found = cut_pairs.join(broadcast_if_small(before, 64), "first").join(broadcast_if_small(after, 64), "second")
+    ratio = (F.col("count") - F.col("cut")) / F.col("total") / (F.col("left") * F.col("share"))
+    alone = F.coalesce(F.log(F.col("share") / unknown), F.lit(0.0)) + F.coalesce(F.log("left"), F.lit(0.0))
+    weights = found.select(F.col("pair").alias("gram"), "count", F.log1p(ratio).alias("weight")).unionAll(
+        known.select("word", F.coalesce("seen", "total"), alone)
+    )
+    return WordModel(materialize(weights, "weights"), float(np.log(unknown)))
+
+
+class _Frequent(NamedTuple):
+    """Weights that every task holds, and a bit for each gram that the model may have."""
+
+    grams: np.ndarray
+    weights: np.ndarray
+    bits: np.ndarray
+
+    def split(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weight of each gram as far as it is held, and whether the model must be asked."""
+        slots = grams >> np.uint64(64 - _FILTER_BITS)
+        maybe = np.flatnonzero((self.bits[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1))
+        weights, ask = np.zeros(len(grams)), np.zeros(len(grams), bool)
+        if len(self.grams):
+            places = np.minimum(np.searchsorted(self.grams, grams[maybe]), len(self.grams) - 1)
+            held = self.grams[places] == grams[maybe]
+            weights[maybe[held]] = self.weights[places[held]]
+            maybe = maybe[~held]
+        ask[maybe] = True
+        return weights, ask
+
+
+def _frequent(model: WordModel, share: float) -> _Frequent:
+    total = model.weights.agg(F.sum("count")).first()[0]
+    often = model.weights.where(F.col("count") > total * share).select("gram", "weight").toArrow()
+    grams, weights = (often.column(i).to_numpy() for i in (0, 1))
+    order = np.argsort(grams.view(np.uint64))
+    slot = F.shiftrightunsigned("gram", 64 - _FILTER_BITS)
+    one = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - _FILTER_BITS}) & 63 as int))")
+    filled = model.weights.groupBy(F.shiftright(slot, 6).alias("place")).agg(F.bit_or(one).alias("bits")).toArrow()
+    bits = np.zeros(1 << (_FILTER_BITS - 6), np.uint64)
+    bits[filled.column(0).to_numpy()] = filled.column(1).to_numpy().view(np.uint64)
+    return _Frequent(grams.view(np.uint64)[order], weights[order], bits)
+
+
+def perplexity(documents: DataFrame, model: WordModel, share: float = 1e-6) -> DataFrame:
+    """``doc_id``, ``lang`` and the ``perplexity`` of each word of every document.
+
+    Grams with more than ``share`` of all counts, which are at most ``1 / share``, are weighed
+    where the text is read; so no frequent gram meets in one task.  The others are joined with the
+    model by gram.  A filter of fixed size spares the join most grams that the model lacks; the
+    larger the model, the less it spares, with the same results.
+    """
+    sent = documents.sparkSession.sparkContext.broadcast(_frequent(model, share))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = _Numbers()
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                yield _asked(batch.slice(start, 256), sent.value, numbers)
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    mark = F.xxhash64("lang", "text").bitwiseOR(F.lit(1)).alias("mark")
+    asked = documents.select("doc_id", mark, "lang", "text").mapInArrow(
+        look_up, f"doc_id {kind}, mark long, gram long, lang string, n long, known double"
+    )
+    found = asked.join(model.weights.select("gram", "weight"), "gram", "left")
+    log_share = F.sum(F.coalesce("known", F.lit(0.0)) + F.coalesce("weight", F.lit(0.0))) / F.sum("n") + model.unknown
+    scored = found.groupBy("doc_id", "mark").agg(
+        F.max("lang").alias("lang"), F.exp(-log_share).alias("perplexity"), F.count("n").cast("int").alias("copies")
+    )
+    return scored.select("doc_id", "lang", "perplexity", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).drop("col")
+
+
+def _asked(batch: pa.RecordBatch, frequent: _Frequent, numbers: _Numbers) -> pa.RecordBatch:
+    """A row for each document, and one for each of its grams that the model must be asked for."""
+    texts = [_words(text.as_py(), numbers) for text in batch.column(3)]
+    marks = batch.column(1).to_numpy()
+    rows, grams, sizes, known = [np.arange(len(texts))], [marks], [], []
+    for row, words in enumerate(texts):
+        looked = np.concatenate([words, _pairs(words[:-1], words[1:])])
+        weights, ask = frequent.split(looked)
+        sizes.append(len(words) - 1)
+        known.append(weights.sum())
+        grams.append(looked[ask].view(np.int64))
+        rows.append(np.full(len(grams[-1]), row))
+    places, more = pa.array(np.concatenate(rows)), sum(map(len, grams[1:]))
+    columns = [
+        batch.column(0).take(places),
+        batch.column(1).take(places),
+        pa.array(np.concatenate(grams)),
+        pa.concat_arrays([batch.column(2), pa.nulls(more, batch.column(2).type)]),
+        pa.concat_arrays([pa.array(sizes, pa.int64()), pa.nulls(more, pa.int64())]),
+        pa.concat_arrays([pa.array(known, pa.float64()), pa.nulls(more, pa.float64())]),
+    ]
+    return pa.RecordBatch.from_arrays(columns, names=["doc_id", "mark", "gram", "lang", "n", "known"])
 
 
 def judge_perplexity(
@@ -84,18 +212,21 @@ def judge_perplexity(
 ) -> DataFrame:
     """The perplexity of every document, and whether it is low enough for its language.
 
-    Trusted text is that of all documents whose ``quality`` label is 1.  Returns ``doc_id``,
-    ``lang``, ``perplexity``, ``threshold`` and ``kept``.  The threshold is ``slack`` times the
-    given quantile of the trusted documents in the language, or of all trusted documents for
-    languages with fewer than ``min_trusted`` of them, a null language included.  Null and empty
-    texts have perplexity 1.  Without trusted text every document is kept.
+    Trusted text is that of all documents whose ``quality`` label is 1.  Four fifths of it, by
+    ``doc_id``, train the model; the rest, which the model has not seen, sets the thresholds.
+    Returns ``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``kept``.  The threshold is
+    ``slack`` times the given quantile of the unseen trusted documents in the language, or of all
+    of them for languages with fewer than ``min_trusted``, a null language included.  Null and
+    empty texts have the perplexity of an end without words.  Without trusted text to train on,
+    perplexities are null; without a threshold every document is kept.
     """
-    trusted = labelled(documents, labels, "quality", "text").where("quality = 1")
-    tables = kneser_ney(trusted)
-    measured = materialize(
-        documents.select("doc_id", "lang", perplexity(documents.sparkSession, F.col("text"), tables).alias("perplexity")), "perplexities"
-    )
-    known = labelled(measured, labels, "quality", "lang", "perplexity").where("quality = 1")
+    unseen = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    model = kneser_ney(labelled(documents, labels, "quality", "text").where("quality = 1").where(~unseen))
+    if model is None:
+        measured = documents.select("doc_id", "lang", F.lit(None).cast("double").alias("perplexity"))
+    else:
+        measured = materialize(perplexity(documents, model), "perplexities")
+    known = labelled(measured, labels, "quality", "lang", "perplexity").where("quality = 1").where(unseen)
     limit = (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("threshold")
     by_language = known.groupBy("lang").agg(limit, F.count("*").alias("n")).where(F.col("n") >= min_trusted)
     overall = known.agg(limit).first()[0]
