@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundingspark.llm.common import broadcast_if_small, labelled
-from fundingspark.session import materialize
+from fundingspark.session import materialize, new_work_dir
+from fundingspark.sources.history import remove_folder
 
 #: What stands before the first and after the last word of a text.
 START, END = 2, 4
 #: Grams are numbered by even hashes, so that an odd number can stand for a document among them.
 _EVEN = np.uint64(2**64 - 2)
+_TURN = 25
 _CHUNK = 1 << 20
 _FILTER_BITS = 28
 
@@ -38,13 +40,17 @@ def _words(text: str | None, numbers: _Numbers) -> np.ndarray:
 
 def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A number for each pair of neighbouring words, which depends on their order."""
-    mixed = (first ^ (first >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + second
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed ^ (mixed >> np.uint64(32))) & _EVEN
+    return (((first << np.uint64(_TURN)) | (first >> np.uint64(64 - _TURN))) ^ second) & _EVEN
+
+
+def _pair_column() -> Column:
+    """The same number from the columns ``first`` and ``second``."""
+    turned = F.shiftleft("first", _TURN).bitwiseOR(F.shiftrightunsigned("first", 64 - _TURN))
+    return turned.bitwiseXOR(F.col("second")).bitwiseAND(F.lit(-2))
 
 
 def pair_counts(texts: DataFrame) -> DataFrame:
-    """``first``, ``second``, ``pair`` and ``count`` of neighbouring words over whole texts.
+    """``first``, ``second`` and ``count`` of neighbouring words over whole texts.
 
     Each task adds up chunks of its own texts before the counts are spread by pair.
     """
@@ -61,15 +67,15 @@ def pair_counts(texts: DataFrame) -> DataFrame:
         if held:
             yield _counted(held)
 
-    parts = texts.select("text").mapInArrow(count, "first long, second long, pair long, count long")
-    return parts.groupBy("pair").agg(F.first("first").alias("first"), F.first("second").alias("second"), F.sum("count").alias("count"))
+    parts = texts.select("text").mapInArrow(count, "first long, second long, count long")
+    return parts.groupBy("first", "second").agg(F.sum("count").alias("count"))
 
 
 def _counted(held: list[np.ndarray]) -> pa.RecordBatch:
     first, second = (np.concatenate([words[part] for words in held]) for part in (slice(None, -1), slice(1, None)))
-    pairs, places, counts = np.unique(_pairs(first, second), return_index=True, return_counts=True)
-    columns = [x.view(np.int64) for x in (first[places], second[places], pairs, counts)]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["first", "second", "pair", "count"])
+    _, places, counts = np.unique(_pairs(first, second), return_index=True, return_counts=True)
+    columns = [x.view(np.int64) for x in (first[places], second[places], counts)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["first", "second", "count"])
 
 
 class WordModel(NamedTuple):
@@ -94,9 +100,20 @@ def _cut(counts: DataFrame) -> Column:
 
 def kneser_ney(trusted: DataFrame) -> WordModel | None:
     """The model of all ``text`` rows; None without any."""
-    pairs = materialize(pair_counts(trusted), "pairs")
+    spark = trusted.sparkSession
+    folder = new_work_dir(spark, "word-model")
+    try:
+        weights = _weights(trusted, folder)
+        return weights and WordModel(materialize(weights[0], "weights"), weights[1])
+    finally:
+        remove_folder(spark, folder)
+
+
+def _weights(trusted: DataFrame, folder: str) -> tuple[DataFrame, float] | None:
+    """The model's parts, read from intermediate tables in ``folder``."""
+    pairs = materialize(pair_counts(trusted), "pairs", folder)
     words = materialize(
-        pairs.groupBy(F.col("second").alias("word")).agg(F.count("*").alias("count"), F.sum("count").alias("seen")), "words"
+        pairs.groupBy(F.col("second").alias("word")).agg(F.count("*").alias("count"), F.sum("count").alias("seen")), "words", folder
     )
     rows = words.select("word", "seen", "count", _cut(words).alias("cut"))
     kinds, total, left = rows.agg(F.count("*"), F.sum("count"), F.sum("cut")).first()
@@ -108,16 +125,16 @@ def kneser_ney(trusted: DataFrame) -> WordModel | None:
     contexts = cut_pairs.groupBy(F.col("first").alias("word")).agg(
         F.sum("count").alias("total"), (F.sum("cut") / F.sum("count")).alias("left")
     )
-    known = materialize(shares.join(contexts, "word", "full"), "shares")
+    known = materialize(shares.join(contexts, "word", "full"), "shares", folder)
     before = known.where("total is not null").select(F.col("word").alias("first"), "total", "left")
     after = known.where("share is not null").select(F.col("word").alias("second"), "share")
     found = cut_pairs.join(broadcast_if_small(before, 64), "first").join(broadcast_if_small(after, 64), "second")
     ratio = (F.col("count") - F.col("cut")) / F.col("total") / (F.col("left") * F.col("share"))
     alone = F.coalesce(F.log(F.col("share") / unknown), F.lit(0.0)) + F.coalesce(F.log("left"), F.lit(0.0))
-    weights = found.select(F.col("pair").alias("gram"), "count", F.log1p(ratio).alias("weight")).unionAll(
-        known.select("word", F.coalesce("seen", "total"), alone)
+    weights = found.select(_pair_column().alias("gram"), "count", F.log1p(ratio).cast("float").alias("weight")).unionAll(
+        known.select("word", F.coalesce("seen", "total"), alone.cast("float"))
     )
-    return WordModel(materialize(weights, "weights"), float(np.log(unknown)))
+    return weights, float(np.log(unknown))
 
 
 class _Frequent(NamedTuple):

@@ -55,7 +55,7 @@ def test_perplexity_matches_a_plain_model(spark, share):
     assert len(got) == len(rows) + 3
     expected = plain_perplexities(trusted, texts)
     for doc_id, lang, value in got:
-        assert lang == rows[doc_id][1] and value == pytest.approx(expected[doc_id], rel=1e-9)
+        assert lang == rows[doc_id][1] and value == pytest.approx(expected[doc_id], rel=1e-5)
 
 
 def test_words_out_of_order_are_less_likely_and_foreign_text_is_dropped(spark):
