@@ -38,6 +38,8 @@ VERSIONS_DIR, DATA_DIR = "_versions", "data"
 APPENDED, COMPACTED = "batch=a", "batch=c"
 #: The payload a stored row came from; null for rows that no payload brought, which nothing replaces.
 ORIGIN = "tick_id"
+#: Lines of a version that say what a day of a derived table was made from, instead of naming a folder.
+MADE_FROM = "from="
 STORED_SCHEMA = StructType([*HISTORY_SCHEMA.fields, StructField(ORIGIN, LongType())])
 
 
@@ -81,7 +83,7 @@ def _newest_version(spark: SparkSession, root: str) -> tuple[int, list[str]]:
 
 def live_folders(spark: SparkSession, root: str) -> list[str]:
     """The day folders that hold the stored rows now, relative to the store's data folder."""
-    return _newest_version(spark, root)[1]
+    return [line for line in _newest_version(spark, root)[1] if not line.startswith(MADE_FROM)]
 
 
 def current_data_path(spark: SparkSession, root: str) -> str:
@@ -287,3 +289,52 @@ def compact_history(spark: SparkSession, root: str, target_file_bytes: int = 256
     rewrite = rewrite_days(spark, root, target_file_bytes)
     publish_version(spark, root, rewrite)
     return rewrite.path
+
+
+@dataclass(frozen=True)
+class DayChanges:
+    """Days of a store that a derived table has not seen in their present form.
+
+    ``folders`` has the store's folders of each such day, none for a day that is gone, and ``marks``
+    the lines that record them.
+    """
+
+    folders: dict[str, list[str]]
+    marks: dict[str, str]
+
+
+def unseen_changes(spark: SparkSession, root: str, derived_root: str) -> DayChanges:
+    """Compare the folders of each stored day with those that a derived table was made from.
+
+    Only the two version files are read, no data.
+    """
+    by_day: dict[str, list[str]] = {}
+    for folder in sorted(live_folders(spark, root)):
+        by_day.setdefault(folder.split("/", 1)[1], []).append(folder)
+    marks = {day: f"{MADE_FROM}{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(own)).hex}/{day}" for day, own in by_day.items()}
+    seen = {line.split("/", 1)[1]: line for line in _newest_version(spark, derived_root)[1] if line.startswith(MADE_FROM)}
+    changed = [day for day in sorted({*marks, *seen}) if marks.get(day) != seen.get(day)]
+    return DayChanges({day: by_day.get(day, []) for day in changed}, {day: marks[day] for day in changed if day in marks})
+
+
+def read_days(spark: SparkSession, root: str, folders: list[str], schema: StructType = STORED_SCHEMA) -> DataFrame:
+    """The rows in some day folders of a store or derived table."""
+    return _read_folders(spark, root, folders, schema)
+
+
+def publish_days(spark: SparkSession, derived_root: str, changes: DayChanges, batch: str, written: set[str]) -> None:
+    """Record the changes as seen, and put a batch folder in place of the days ``written``, all at once.
+
+    A refresh that stops earlier has changed nothing.  If two run at once, the later one's days stay
+    with its own marks, so that the next refresh sees whether they are out of date.
+    """
+    new = _day_folders(spark, derived_root, batch) if written else []
+
+    def replaced(live: list[str]) -> list[str]:
+        def stays(line: str) -> bool:
+            day = line.split("/", 1)[1]
+            return day not in (changes.folders if line.startswith(MADE_FROM) else written)
+
+        return [line for line in live if stays(line)] + new + list(changes.marks.values())
+
+    _commit(spark, derived_root, replaced)
