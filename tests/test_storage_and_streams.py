@@ -65,6 +65,15 @@ def test_compaction_drops_copies_only_and_publishes_a_version(spark, scratch, sf
     assert len(day_files) <= 2
 
 
+def test_compaction_splits_a_day_by_rows_however_well_they_compress(spark, scratch):
+    rows = [funding_row(at(0, i % 60), "one", f"S{i:04d}", 0.001, 8) for i in range(2000)]
+    history.partitioned_append(spark, funding_frame(spark, rows), scratch)
+    history.compact_history(spark, scratch, most_file_rows=500)
+    stored = history.read_history(spark, scratch)
+    sizes = [r["count"] for r in stored.groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 2000 and len(sizes) == 4 and max(sizes) < 1000
+
+
 def _split_feed(spark, data_dir, folder, parts):
     feed = read_feed_ticks(spark, data_dir).orderBy("landed_at", "tick_id")
     rows = feed.collect()
