@@ -2,7 +2,9 @@
 
 import math
 import random
+import time
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -71,3 +73,17 @@ def test_words_out_of_order_are_less_likely_and_foreign_text_is_dropped(spark):
     kept = {r.doc_id: r.kept for r in quality_model.judge_perplexity(docs, labels).collect()}
     assert sum(kept[i] for i in range(250, 300)) >= 48
     assert not any(kept[i] for i in range(300, 400))
+
+
+def test_no_exchanged_rows_stay_on_disk(spark):
+    """What a step exchanged is removed when it ends, so that the disk holds one step at a time."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    exchanged = lambda: {f for folder in folders for f in Path(folder.getPath()).rglob("shuffle_*.data")}
+    before = exchanged()
+    rows = [(i, "en", t) for i, t in enumerate(texts_of(random.Random(5), 40))]
+    texts = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    assert len(quality_model.perplexity(texts, quality_model.kneser_ney(texts), 0.02).collect()) == 40
+    until = time.time() + 20
+    while exchanged() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not exchanged() - before
